@@ -132,9 +132,23 @@ def struct(name: str) -> StructType:
     return StructType.fromDDL(TABLES[name])
 
 
+def ddl_names(ddl: str) -> list[str]:
+    """Column names of a DDL column list, in order (needs no Spark session)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
+
+
 def columns(name: str) -> list[str]:
     """Column names of a source table in declared order."""
-    return struct(name).fieldNames()
+    return ddl_names(TABLES[name])
 
 
 # Published report tables: column order of each report table.
