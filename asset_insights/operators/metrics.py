@@ -46,14 +46,26 @@ def with_key(df: DataFrame) -> DataFrame:
     return df.withColumn("report_key", report_key(F.col("request_id")))
 
 
+def premium_candidate() -> Column:
+    return premium_value_candidate(
+        F.col("success_tracks_pricing_l2"), F.col("annualized_extended_contract_line_list_usd_amount"),
+        F.col("adjusted_category"), F.col("coverage"), F.col("product_id"), F.col("contract_type"),
+        F.col("success_track_yorn"))
+
+
 def account_amounts(assets: DataFrame) -> DataFrame:
-    """Per account: rows, covered and total list amount, default service total."""
+    """Per account, in one pass: rows, covered and total list amount, default service
+    total, and the premium-candidate count and sums."""
     amount = F.col("asset_list_amount")
+    cand = premium_candidate()
     return assets.groupBy(*ACCOUNT_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.coalesce(is_covered(F.col("coverage")), F.lit(False)), amount)).alias("covered"),
         F.sum(amount).alias("total"),
-        F.sum("default_service_list_price_usd").alias("default_total"))
+        F.sum("default_service_list_price_usd").alias("default_total"),
+        F.count_if(cand).alias("premium_rows"),
+        F.sum(F.when(cand, F.col("annualized_extended_contract_line_list_usd_amount"))).alias("premium_current"),
+        F.sum(F.when(cand, F.col("success_tracks_pricing_l2"))).alias("premium_l2"))
 
 
 def coverage_pct(covered: Column, total: Column) -> Column:
@@ -63,9 +75,15 @@ def coverage_pct(covered: Column, total: Column) -> Column:
             .otherwise(F.lit(100.0) * covered.cast("double") / total.cast("double")))
 
 
-def coverage_figures(requests: DataFrame, bridge: DataFrame, assets: DataFrame) -> DataFrame:
-    """Per request: covered value, total value, coverage share and default service total."""
-    rolled = per_request(request_ids(requests), bridge, account_amounts(assets), {
+def coverage_figures(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
+                     partials: DataFrame | None = None) -> DataFrame:
+    """Per request: covered value, total value, coverage share and default service total.
+
+    ``partials`` (from :func:`account_amounts`) lets several figures share one
+    aggregate of the assets.
+    """
+    partials = account_amounts(assets) if partials is None else partials
+    rolled = per_request(request_ids(requests), bridge, partials, {
         "rows": F.sum("rows"),
         "covered": F.sum("covered"),
         "total": F.sum("total"),
@@ -116,29 +134,28 @@ def peak_renewal_quarter(requests: DataFrame, bridge: DataFrame, assets: DataFra
                       F.col("best.annual_list").cast(SUM).alias("peak_value"))
 
 
-def asset_attributes(requests: DataFrame, bridge: DataFrame, assets: DataFrame) -> DataFrame:
+def asset_attributes(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
+                     partials: DataFrame | None = None) -> DataFrame:
     """Covered value, coverage share and peak renewal quarter per request."""
-    cov = coverage_figures(requests, bridge, assets)
+    cov = coverage_figures(requests, bridge, assets, partials)
     peak = peak_renewal_quarter(requests, bridge, assets).select("request_id", "peak_quarter")
     return (cov.join(peak, "request_id", "left")
             .select("request_id", "report_key", "covered_value", "coverage_pct", "peak_quarter"))
 
 
-def premium_values(requests: DataFrame, bridge: DataFrame, assets: DataFrame) -> DataFrame:
+def premium_values(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
+                   partials: DataFrame | None = None) -> DataFrame:
     """Premium-upgrade candidates per request: current annualized value and level-2 value.
 
     Both values are rounded half to even to whole numbers and carry their digit
-    counts; requests without a candidate are absent. One aggregate serves both.
+    counts; requests without a candidate are absent.
     """
-    cand = assets.filter(premium_value_candidate(
-        F.col("success_tracks_pricing_l2"), F.col("annualized_extended_contract_line_list_usd_amount"),
-        F.col("adjusted_category"), F.col("coverage"), F.col("product_id"), F.col("contract_type"),
-        F.col("success_track_yorn")))
-    partials = cand.groupBy(*ACCOUNT_KEY).agg(
-        F.sum("annualized_extended_contract_line_list_usd_amount").alias("current"),
-        F.sum("success_tracks_pricing_l2").alias("l2"))
+    partials = account_amounts(assets) if partials is None else partials
     rolled = (bridge.select("request_id", *ACCOUNT_KEY).join(partials, ACCOUNT_KEY, "inner")
-              .groupBy("request_id").agg(F.sum("current").alias("current"), F.sum("l2").alias("l2")))
+              .groupBy("request_id")
+              .agg(F.sum("premium_rows").alias("n"), F.sum("premium_current").alias("current"),
+                   F.sum("premium_l2").alias("l2"))
+              .filter(F.col("n") > 0))
     current = F.bround(F.col("current"), 0).cast("decimal(38,0)")
     l2 = F.bround(F.col("l2"), 0).cast("decimal(38,0)")
     return with_key(rolled).select(
@@ -152,9 +169,11 @@ def account_counts(df: DataFrame, name: str) -> DataFrame:
 
 
 def report_tier(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
-                telemetry: DataFrame) -> DataFrame:
+                telemetry: DataFrame, partials: DataFrame | None = None) -> DataFrame:
     """Prime with assets and telemetry, Lite with assets only, otherwise No Report."""
-    a = per_request(request_ids(requests), bridge, account_counts(assets, "n"), {"a": F.sum("n")})
+    asset_counts = account_counts(assets, "n") if partials is None else \
+        partials.select(*ACCOUNT_KEY, F.col("rows").alias("n"))
+    a = per_request(request_ids(requests), bridge, asset_counts, {"a": F.sum("n")})
     t = per_request(request_ids(requests), bridge, account_counts(telemetry, "n"), {"t": F.sum("n")})
     out = with_key(a.join(t, "request_id", "left"))
     asset_rows = F.coalesce(F.col("a"), F.lit(0)).cast("bigint")

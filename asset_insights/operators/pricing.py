@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from asset_insights import schemas
 from asset_insights.functions import dates, pricing
 from asset_insights.operators.accounts import ACCOUNT_KEY
-from asset_insights.operators.metrics import request_ids, with_key
+from asset_insights.operators.metrics import premium_candidate, request_ids, with_key
 
 PRICE_PREFIX = "price_"
 
@@ -94,8 +94,9 @@ def account_opportunity(assets: DataFrame, prices: DataFrame,
                         as_of: dt.datetime | str = dates.DEFAULT_AS_OF) -> DataFrame:
     """Per-account partial sums of the three opportunities, from one priced pass.
 
-    Columns: rows, base_rows, base_sum, upgrade_gap, premium_sum,
-    premium_current, default_total.
+    Columns: rows, base_rows, base_sum, upgrade_gap, premium_opp_price,
+    premium_opp_current, default_total, and the premium QA partials of
+    :func:`asset_insights.operators.metrics.account_amounts`.
     """
     priced = with_prices(assets, prices)
     snt = F.col(PRICE_PREFIX + "snt")
@@ -110,18 +111,23 @@ def account_opportunity(assets: DataFrame, prices: DataFrame,
                  & pricing.premium_eligible(F.col("product_id"), F.col("contract_type"))
                  & F.coalesce(F.col("adjusted_category").isin(pricing.OFFER_BANDS), F.lit(False))
                  & F.coalesce(premium - annualized >= 0, F.lit(False)))
+    value_cand = premium_candidate()
     return priced.groupBy(*ACCOUNT_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(base).alias("base_rows"),
         F.sum(F.when(base, F.coalesce(snt, F.lit(0)))).alias("base_sum"),
         F.sum(F.when(upgrade & (gap >= 0), gap)).alias("upgrade_gap"),
-        F.sum(F.when(prem_cand, premium)).alias("premium_sum"),
-        F.sum(F.when(prem_cand, annualized)).alias("premium_current"),
-        F.sum("default_service_list_price_usd").alias("default_total"))
+        F.sum(F.when(prem_cand, premium)).alias("premium_opp_price"),
+        F.sum(F.when(prem_cand, annualized)).alias("premium_opp_current"),
+        F.sum("default_service_list_price_usd").alias("default_total"),
+        F.count_if(value_cand).alias("premium_rows"),
+        F.sum(F.when(value_cand, annualized)).alias("premium_current"),
+        F.sum(F.when(value_cand, F.col("success_tracks_pricing_l2"))).alias("premium_l2"))
 
 
 def opportunity_figures(requests: DataFrame, bridge: DataFrame, assets: DataFrame, prices: DataFrame,
-                        as_of: dt.datetime | str = dates.DEFAULT_AS_OF) -> DataFrame:
+                        as_of: dt.datetime | str = dates.DEFAULT_AS_OF,
+                        partials: DataFrame | None = None) -> DataFrame:
     """Base, upgrade and premium opportunity per request of the tracker.
 
     base: sum of snt over uncovered, still-supported, priced product types,
@@ -131,13 +137,13 @@ def opportunity_figures(requests: DataFrame, bridge: DataFrame, assets: DataFram
     sum of annualized list over premium candidates, one decimal, 0 without a
     candidate, null without asset rows.
     """
-    partials = account_opportunity(assets, prices, as_of)
+    partials = account_opportunity(assets, prices, as_of) if partials is None else partials
     rolled = (bridge.select("request_id", *ACCOUNT_KEY).join(partials, ACCOUNT_KEY, "inner")
               .groupBy("request_id")
               .agg(F.sum("rows").alias("rows"), F.sum("base_rows").alias("base_rows"),
                    F.sum("base_sum").alias("base_sum"), F.sum("upgrade_gap").alias("upgrade_gap"),
-                   F.sum("premium_sum").alias("premium_sum"),
-                   F.sum("premium_current").alias("premium_current"),
+                   F.sum("premium_opp_price").alias("premium_sum"),
+                   F.sum("premium_opp_current").alias("premium_current"),
                    F.sum("default_total").alias("default_total")))
     out = with_key(request_ids(requests).join(rolled, "request_id", "left"))
     has_rows = F.coalesce(F.col("rows"), F.lit(0)) > 0

@@ -36,6 +36,19 @@ class RequestSet:
     bridge: DataFrame
     pending_bridge: DataFrame
 
+    def cached(self) -> "RequestSet":
+        """The same set held in executor memory for jobs that reuse it many times.
+
+        Requests are small next to the facts; caching them avoids re-deriving
+        the current versions and bridges for every dataset a run writes.
+        """
+        return RequestSet(self.all_requests, self.current.cache(), self.pending.cache(),
+                          self.bridge.cache(), self.pending_bridge.cache())
+
+    def release(self) -> None:
+        for df in (self.current, self.pending, self.bridge, self.pending_bridge):
+            df.unpersist()
+
 
 def request_set(t: Tables) -> RequestSet:
     current = requests.current_requests(t.requests)
@@ -75,15 +88,18 @@ def publish_reports(spark: SparkSession, t: Tables, out_root: str,
     With ``run_id`` the rows land in that run's partition, replacing an earlier
     attempt of the same run instead of doubling it.
     """
-    rs = request_set(t)
+    rs = request_set(t).cached()
     results = []
-    for name, df in tag_datasets(t, rs.pending_bridge).items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        if run_id is None:
-            results.append(sinks.append_nonempty(df, path, name))
-        else:
-            results.append(sinks.append_nonempty(df.withColumn("run_id", F.lit(run_id)), path, name,
-                                                 partition_by=["run_id"], mode="overwrite"))
+    try:
+        for name, df in tag_datasets(t, rs.pending_bridge).items():
+            path = f"{out_root.rstrip('/')}/{name}"
+            if run_id is None:
+                results.append(sinks.append_nonempty(df, path, name))
+            else:
+                results.append(sinks.append_nonempty(df.withColumn("run_id", F.lit(run_id)), path, name,
+                                                     partition_by=["run_id"], mode="overwrite"))
+    finally:
+        rs.release()
     return sinks.append_result(spark, results, ("dataset", "rows_written", "skipped")) \
         .select("dataset", "rows_written", (~F.col("skipped")).alias("written"))
 
@@ -91,18 +107,21 @@ def publish_reports(spark: SparkSession, t: Tables, out_root: str,
 def opportunity_report(t: Tables, as_of: dt.datetime | str = dates.DEFAULT_AS_OF) -> DataFrame:
     """Base, upgrade and premium opportunity with the QA totals, one row per request."""
     rs = request_set(t)
-    figures = pricing.opportunity_figures(rs.all_requests, rs.bridge, t.assets, t.price_list, as_of)
-    premium = metrics.premium_values(rs.all_requests, rs.bridge, t.assets).select(
+    partials = pricing.account_opportunity(t.assets, t.price_list, as_of)
+    figures = pricing.opportunity_figures(rs.all_requests, rs.bridge, t.assets, t.price_list, as_of, partials)
+    premium = metrics.premium_values(rs.all_requests, rs.bridge, t.assets, partials).select(
         "request_id", "premium_current_value", "premium_list_value")
     return figures.join(premium, "request_id", "left").select(
         "request_id", "report_key", "base_opportunity", "upgrade_opportunity", "premium_opportunity",
         "default_service_total", "premium_current_value", "premium_list_value")
 
 
-def qa_for(rs: RequestSet, assets: DataFrame) -> DataFrame:
-    figures = metrics.coverage_figures(rs.all_requests, rs.bridge, assets)
-    attributes = metrics.asset_attributes(rs.all_requests, rs.bridge, assets)
-    premium = metrics.premium_values(rs.all_requests, rs.bridge, assets)
+def qa_for(rs: RequestSet, assets: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """QA rows of the pending requests; all figures share one per-account aggregate."""
+    partials = metrics.account_amounts(assets) if partials is None else partials
+    figures = metrics.coverage_figures(rs.all_requests, rs.bridge, assets, partials)
+    attributes = metrics.asset_attributes(rs.all_requests, rs.bridge, assets, partials)
+    premium = metrics.premium_values(rs.all_requests, rs.bridge, assets, partials)
     return quality.qa_report(rs.pending, figures, attributes, premium)
 
 
@@ -113,10 +132,11 @@ def tracker_updates(t: Tables, rs: RequestSet, run_date: dt.date, analyst: str,
 
 
 def close_requests(t: Tables, out_root: str, run_date: dt.date, analyst: str = DEFAULT_ANALYST,
-                   url_template: str = DEFAULT_URL_TEMPLATE, run_id: str | None = None) -> DataFrame:
+                   url_template: str = DEFAULT_URL_TEMPLATE, run_id: str | None = None,
+                   rs: RequestSet | None = None) -> DataFrame:
     """Set report fields, write outbox payloads and a new tracker snapshot, settle by replies."""
     run_id = run_id or uuid.uuid4().hex
-    rs = request_set(t)
+    rs = rs or request_set(t)
     updates = tracker_updates(t, rs, run_date, analyst, url_template)
     settled = tracker.settle_requests(rs.pending, t.acknowledgements)
     closed = tracker.close_requests(updates, settled)
@@ -139,13 +159,22 @@ def run_reports(spark: SparkSession, root: str, out_root: str, run_date: dt.date
     """
     validate_sources(spark, root, list(schemas.TABLES))
     t = Tables(spark, root)
-    rs = request_set(t)
-    for name, df in tag_datasets(t, rs.pending_bridge).items():
-        sinks.write_snapshot(df, f"{out_root}/{name}", run_id)
-    qa = sinks.write_snapshot(qa_for(rs, t.assets), f"{out_root}/qa", run_id)
-    closed = close_requests(t, out_root, run_date, analyst, url_template, run_id)
-    tiers = metrics.report_tier(rs.all_requests, rs.bridge, t.assets, t.telemetry)
-    attrs = metrics.asset_attributes(rs.all_requests, rs.bridge, t.assets)
+    rs = request_set(t).cached()
+    try:
+        for name, df in tag_datasets(t, rs.pending_bridge).items():
+            sinks.write_snapshot(df, f"{out_root}/{name}", run_id)
+        partials = metrics.account_amounts(t.assets)
+        qa = sinks.write_snapshot(qa_for(rs, t.assets, partials), f"{out_root}/qa", run_id)
+        closed = close_requests(t, out_root, run_date, analyst, url_template, run_id, rs)
+        tiers = metrics.report_tier(rs.all_requests, rs.bridge, t.assets, t.telemetry, partials)
+        attrs = metrics.asset_attributes(rs.all_requests, rs.bridge, t.assets, partials)
+        summary = sinks.write_snapshot(_summary(rs, tiers, attrs, qa, closed), f"{out_root}/summary", run_id)
+    finally:
+        rs.release()
+    return summary
+
+
+def _summary(rs: RequestSet, tiers: DataFrame, attrs: DataFrame, qa: DataFrame, closed: DataFrame) -> DataFrame:
     return (rs.pending.select("request_id")
             .join(tiers.select("request_id", "report_tier"), "request_id", "left")
             .join(attrs.select("request_id", "covered_value", "coverage_pct", "peak_quarter"), "request_id", "left")
