@@ -88,6 +88,9 @@ def coverage_figures(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
         "covered": F.sum("covered"),
         "total": F.sum("total"),
         "default_total": F.sum("default_total"),
+        "premium_rows": F.sum("premium_rows"),
+        "premium_current": F.sum("premium_current"),
+        "premium_l2": F.sum("premium_l2"),
     })
     covered = F.coalesce(F.col("covered"), F.lit(0)).cast(SUM)
     total = F.coalesce(F.col("total"), F.lit(0)).cast(SUM)
@@ -96,7 +99,17 @@ def coverage_figures(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("asset_rows"),
         covered.alias("covered_value"), total.alias("total_value"),
         coverage_pct(covered, total).alias("coverage_pct"),
-        F.coalesce(F.col("default_total"), F.lit(0)).cast(SUM).alias("default_service_total"))
+        F.coalesce(F.col("default_total"), F.lit(0)).cast(SUM).alias("default_service_total"),
+        *premium_columns())
+
+
+def premium_columns() -> list[Column]:
+    """Premium QA values from rolled-up candidate sums; null without a candidate."""
+    has = F.coalesce(F.col("premium_rows"), F.lit(0)) > 0
+    current = F.when(has, F.bround(F.col("premium_current"), 0).cast("decimal(38,0)"))
+    l2 = F.when(has, F.bround(F.col("premium_l2"), 0).cast("decimal(38,0)"))
+    return [current.alias("premium_current_value"), quality.digit_count(current).alias("current_digits"),
+            l2.alias("premium_list_value"), quality.digit_count(l2).alias("list_digits")]
 
 
 def account_quarters(assets: DataFrame) -> DataFrame:
@@ -135,33 +148,25 @@ def peak_renewal_quarter(requests: DataFrame, bridge: DataFrame, assets: DataFra
 
 
 def asset_attributes(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
-                     partials: DataFrame | None = None) -> DataFrame:
+                     partials: DataFrame | None = None, figures: DataFrame | None = None) -> DataFrame:
     """Covered value, coverage share and peak renewal quarter per request."""
-    cov = coverage_figures(requests, bridge, assets, partials)
+    cov = coverage_figures(requests, bridge, assets, partials) if figures is None else figures
     peak = peak_renewal_quarter(requests, bridge, assets).select("request_id", "peak_quarter")
     return (cov.join(peak, "request_id", "left")
             .select("request_id", "report_key", "covered_value", "coverage_pct", "peak_quarter"))
 
 
 def premium_values(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
-                   partials: DataFrame | None = None) -> DataFrame:
+                   partials: DataFrame | None = None, figures: DataFrame | None = None) -> DataFrame:
     """Premium-upgrade candidates per request: current annualized value and level-2 value.
 
     Both values are rounded half to even to whole numbers and carry their digit
     counts; requests without a candidate are absent.
     """
-    partials = account_amounts(assets) if partials is None else partials
-    rolled = (bridge.select("request_id", *ACCOUNT_KEY).join(partials, ACCOUNT_KEY, "inner")
-              .groupBy("request_id")
-              .agg(F.sum("premium_rows").alias("n"), F.sum("premium_current").alias("current"),
-                   F.sum("premium_l2").alias("l2"))
-              .filter(F.col("n") > 0))
-    current = F.bround(F.col("current"), 0).cast("decimal(38,0)")
-    l2 = F.bround(F.col("l2"), 0).cast("decimal(38,0)")
-    return with_key(rolled).select(
-        "request_id", "report_key",
-        current.alias("premium_current_value"), quality.digit_count(current).alias("current_digits"),
-        l2.alias("premium_list_value"), quality.digit_count(l2).alias("list_digits"))
+    figures = coverage_figures(requests, bridge, assets, partials) if figures is None else figures
+    return figures.filter(F.col("premium_current_value").isNotNull()).select(
+        "request_id", "report_key", "premium_current_value", "current_digits", "premium_list_value",
+        "list_digits")
 
 
 def account_counts(df: DataFrame, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from asset_insights import schemas
 from asset_insights.functions import dates, pricing
 from asset_insights.operators.accounts import ACCOUNT_KEY
-from asset_insights.operators.metrics import premium_candidate, request_ids, with_key
+from asset_insights.operators.metrics import premium_candidate, premium_columns, request_ids, with_key
 
 PRICE_PREFIX = "price_"
 
@@ -142,21 +142,24 @@ def opportunity_figures(requests: DataFrame, bridge: DataFrame, assets: DataFram
               .groupBy("request_id")
               .agg(F.sum("rows").alias("rows"), F.sum("base_rows").alias("base_rows"),
                    F.sum("base_sum").alias("base_sum"), F.sum("upgrade_gap").alias("upgrade_gap"),
-                   F.sum("premium_opp_price").alias("premium_sum"),
-                   F.sum("premium_opp_current").alias("premium_current"),
-                   F.sum("default_total").alias("default_total")))
+                   F.sum("premium_opp_price").alias("premium_opp_price"),
+                   F.sum("premium_opp_current").alias("premium_opp_current"),
+                   F.sum("default_total").alias("default_total"),
+                   F.sum("premium_rows").alias("premium_rows"),
+                   F.sum("premium_current").alias("premium_current"),
+                   F.sum("premium_l2").alias("premium_l2")))
     out = with_key(request_ids(requests).join(rolled, "request_id", "left"))
     has_rows = F.coalesce(F.col("rows"), F.lit(0)) > 0
     base = F.when(F.coalesce(F.col("base_rows"), F.lit(0)) > 0,
                   (F.coalesce(F.col("base_sum"), F.lit(0)) / F.lit(1000)).cast("decimal(38,6)"))
     upgrade = F.when(has_rows, F.bround(F.coalesce(F.col("upgrade_gap"), F.lit(0)), 1).cast("decimal(38,1)"))
-    premium = F.when(has_rows, F.bround(F.coalesce(F.col("premium_sum"), F.lit(0))
-                                        - F.coalesce(F.col("premium_current"), F.lit(0)), 1)
+    premium = F.when(has_rows, F.bround(F.coalesce(F.col("premium_opp_price"), F.lit(0))
+                                        - F.coalesce(F.col("premium_opp_current"), F.lit(0)), 1)
                      .cast("decimal(38,1)"))
     return out.select("request_id", "report_key", base.alias("base_opportunity"),
                       upgrade.alias("upgrade_opportunity"), premium.alias("premium_opportunity"),
                       F.coalesce(F.col("default_total"), F.lit(0)).cast("decimal(38,2)")
-                      .alias("default_service_total"))
+                      .alias("default_service_total"), *premium_columns())
 
 
 def uncovered_estimate(requests: DataFrame, bridge: DataFrame, assets: DataFrame, prices: DataFrame,

@@ -107,21 +107,17 @@ def publish_reports(spark: SparkSession, t: Tables, out_root: str,
 def opportunity_report(t: Tables, as_of: dt.datetime | str = dates.DEFAULT_AS_OF) -> DataFrame:
     """Base, upgrade and premium opportunity with the QA totals, one row per request."""
     rs = request_set(t)
-    partials = pricing.account_opportunity(t.assets, t.price_list, as_of)
-    figures = pricing.opportunity_figures(rs.all_requests, rs.bridge, t.assets, t.price_list, as_of, partials)
-    premium = metrics.premium_values(rs.all_requests, rs.bridge, t.assets, partials).select(
-        "request_id", "premium_current_value", "premium_list_value")
-    return figures.join(premium, "request_id", "left").select(
+    figures = pricing.opportunity_figures(rs.all_requests, rs.bridge, t.assets, t.price_list, as_of)
+    return figures.select(
         "request_id", "report_key", "base_opportunity", "upgrade_opportunity", "premium_opportunity",
         "default_service_total", "premium_current_value", "premium_list_value")
 
 
 def qa_for(rs: RequestSet, assets: DataFrame, partials: DataFrame | None = None) -> DataFrame:
     """QA rows of the pending requests; all figures share one per-account aggregate."""
-    partials = metrics.account_amounts(assets) if partials is None else partials
     figures = metrics.coverage_figures(rs.all_requests, rs.bridge, assets, partials)
-    attributes = metrics.asset_attributes(rs.all_requests, rs.bridge, assets, partials)
-    premium = metrics.premium_values(rs.all_requests, rs.bridge, assets, partials)
+    attributes = metrics.asset_attributes(rs.all_requests, rs.bridge, assets, figures=figures)
+    premium = metrics.premium_values(rs.all_requests, rs.bridge, assets, figures=figures)
     return quality.qa_report(rs.pending, figures, attributes, premium)
 
 
