@@ -55,16 +55,11 @@ def _upsert_batch(table: str, titles: list[tuple[str, int]], analyst: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         candidates = queue_rows(batch, titles, analyst)
-        try:
-            held = (spark.read.schema(INTAKE_SCHEMA).parquet(table)
-                    .groupBy("request_id").agg(F.min("position").alias("_held")))
-            new = (candidates.join(held, "request_id", "left")
-                   .filter(F.col("_held").isNull() | (F.col("position") < F.col("_held")))
-                   .drop("_held"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            new = candidates
+        held = (spark.read.schema(INTAKE_SCHEMA).parquet(table)
+                .groupBy("request_id").agg(F.min("position").alias("_held")))
+        new = (candidates.join(held, "request_id", "left")
+               .filter(F.col("_held").isNull() | (F.col("position") < F.col("_held")))
+               .drop("_held"))
         new.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
     return handle
 
@@ -73,6 +68,8 @@ def start_intake(spark: SparkSession, rows_path: str, columns: DataFrame, analys
                  checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
     """Start the intake stream from the sheet-row files at ``rows_path`` into ``table``."""
     titles = sheet_titles(columns)
+    # An empty, schema-only folder makes the table readable before the first batch lands.
+    spark.createDataFrame([], INTAKE_SCHEMA).write.mode("overwrite").parquet(f"{table}/batch=-1")
     stream = (spark.readStream.schema(schemas.struct("intake_rows"))
               .option("maxFilesPerTrigger", files_per_batch).parquet(rows_path))
     writer = (stream.writeStream.foreachBatch(_upsert_batch(table, titles, analyst))
