@@ -69,7 +69,7 @@ def start_intake(spark: SparkSession, rows_path: str, columns: DataFrame, analys
     """Start the intake stream from the sheet-row files at ``rows_path`` into ``table``."""
     titles = sheet_titles(columns)
     # An empty, schema-only folder makes the table readable before the first batch lands.
-    spark.createDataFrame([], INTAKE_SCHEMA).write.mode("overwrite").parquet(f"{table}/batch=-1")
+    spark.createDataFrame([], INTAKE_SCHEMA).write.mode("ignore").parquet(f"{table}/batch=-1")
     stream = (spark.readStream.schema(schemas.struct("intake_rows"))
               .option("maxFilesPerTrigger", files_per_batch).parquet(rows_path))
     writer = (stream.writeStream.foreachBatch(_upsert_batch(table, titles, analyst))
