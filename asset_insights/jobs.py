@@ -492,9 +492,13 @@ def analyst_queue(spark, root):
 
 
 def intake_requests(spark, root):
+    """The daily intake of the latest modification day, for the analyst busiest since its cut-off."""
     t = _t(spark, root)
     sheet = _sheet(t)
-    return intake.intake_requests(sheet, busiest_analyst(sheet), latest_day(t.intake_rows))
+    day = latest_day(t.intake_rows)
+    recent = sheet.filter(F.col("modified") >= F.lit(intake.intake_cutoff(day)).cast("timestamp_ntz"))
+    analyst = busiest_analyst(recent) or busiest_analyst(sheet)
+    return intake.intake_requests(sheet, analyst, day)
 
 
 def reconcile_requests(spark, root):

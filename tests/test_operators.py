@@ -188,3 +188,33 @@ def test_patch_rows_is_idempotent(spark):
     assert rows[1]["oa_url"] == "" and rows[1]["oa_package_type"] == "Lite" and rows[1]["uploaded_time"] == run
     assert rows[1]["op_complete_date"] is None and rows[2]["oa_url"] == "keep"
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_intake_requests_cutoff_window_and_numeric_ids(spark):
+    cols = spark.createDataFrame(
+        [(1, 0, "Request ID", "T"), (2, 1, "Assigned DA", "T"), (3, 2, "Status", "T"), (4, 3, "OP Status", "T"),
+         (5, 4, "SAV ID", "T"), (6, 5, "Lvl1", "T"), (7, 6, "Date Created", "T")], schemas.INTAKE_COLUMNS)
+
+    def row(rid, pos, modified, req, da="me", status="Validated", op="In Process"):
+        return (rid, pos, modified, "u", [(1, req), (2, da), (3, status), (4, op), (5, "12.0, 13"),
+                                          (6, "NORTH_EAST-2"), (7, "2024-01-01 10:00:00")])
+
+    wed = dt.date(2024, 1, 3)
+    rows = spark.createDataFrame([
+        row(1, 1, dt.datetime(2024, 1, 2, 0, 0), "100.0"),
+        row(2, 2, dt.datetime(2024, 1, 1, 23, 59), "101"),
+        row(3, 3, dt.datetime(2024, 1, 3, 9, 0), " 1 02"),
+        row(4, 4, dt.datetime(2024, 1, 3, 9, 0), "abc"),
+        row(5, 5, dt.datetime(2024, 1, 3, 9, 0), ""),
+        row(6, 6, dt.datetime(2024, 1, 3, 9, 0), "103", da="other"),
+        row(7, 7, dt.datetime(2024, 1, 3, 9, 0), "104", op="Done"),
+    ], schemas.INTAKE_ROWS)
+    sheet = sheet_to_table(rows, cols)
+    got = {r["row_id"]: r for r in intake.intake_requests(sheet, "me", wed).collect()}
+    assert sorted(got) == [1, 3]
+    assert got[1]["request_id"] == 100 and got[3]["request_id"] == 102
+    assert got[1]["sav_list"] == ["12"] and got[1]["lvl1"] == "NORTHEAST"
+    assert got[1]["date_created"] == dt.datetime(2024, 1, 1, 10, 0)
+    # The window counts every changed row (positions 3 to 7 here), before any ID or analyst filter.
+    assert {r["row_id"] for r in intake.intake_requests(sheet, "me", wed, window=5).collect()} == {3}
+    assert intake.intake_requests(sheet, "me", wed, window=4).count() == 0
