@@ -218,3 +218,16 @@ def test_intake_requests_cutoff_window_and_numeric_ids(spark):
     # The window counts every changed row (positions 3 to 7 here), before any ID or analyst filter.
     assert {r["row_id"] for r in intake.intake_requests(sheet, "me", wed, window=5).collect()} == {3}
     assert intake.intake_requests(sheet, "me", wed, window=4).count() == 0
+
+
+def test_request_row_index_last_duplicate_wins(spark):
+    cols = spark.createDataFrame([(1, 0, "Request ID", "T")], schemas.INTAKE_COLUMNS)
+    t = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(10, 1, t, "u", [(1, "7.0")]), (11, 2, t, "u", [(1, " 7")]),
+                                  (12, 3, t, "u", [(1, "x")]), (13, 4, t, "u", [(1, "8")]),
+                                  (14, 0, t, "u", [(1, "9")])], schemas.INTAKE_ROWS)
+    sheet = sheet_to_table(rows, cols)
+    got = {r["request_id"]: r["row_id"] for r in intake.request_row_index(sheet, 4).collect()}
+    assert got == {7: 11, 8: 13}
+    assert intake.request_row_index(sheet, 0).count() == 0
+    assert [r["row_id"] for r in intake.last_n_rows(rows, 2).collect()] == [12, 13]
