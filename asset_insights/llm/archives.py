@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asset_insights.llm.storage import stored
@@ -78,35 +78,39 @@ def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size: Callable[[tuple]
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
 
 
-def converted(archives: DataFrame, content: str = "content") -> DataFrame:
-    """One row per record of ARC files given as bytes, with the WARC fields made for it."""
+def converted(archives: DataFrame, content: str = "content", payloads: bool = True) -> DataFrame:
+    """One row per record of ARC files given as bytes, with the WARC fields made for it.
+
+    Without ``payloads`` that column is null, which is all that ``repeated_payloads`` needs.
+    """
     schema = pa.schema([*[(n, pa.string()) for n in ("record_id", "url", "ip", "date", "digest")],
                         ("payload_bytes", pa.int64()), ("head", pa.binary()), ("payload", pa.binary())])
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (_converted(*record) for batch in batches for archive in batch[0] if archive.is_valid
+        records = (_converted(*record)[: None if payloads else -1] + (() if payloads else (None,)) for batch in batches for archive in batch[0] if archive.is_valid
                    for record in arc_records(archive.as_py()))
         yield from _in_batches(records, schema, lambda row: row[5] + 500)
 
     return archives.select(content).mapInArrow(convert, RECORD)
 
 
-def with_revisits(records: DataFrame, order, least_bytes: int = 0) -> DataFrame:
-    """``records`` with ``refers_to``: the ID of the record with an equal payload and the greatest ``order``.
+def repeated_payloads(records: DataFrame, order: Column, least_bytes: int = 0) -> DataFrame:
+    """For each payload of at least ``least_bytes`` bytes that several records have, the one with the greatest ``order``."""
+    last = records.where(F.col("payload_bytes") >= least_bytes).groupBy("digest", "payload_bytes").agg(
+        F.max(F.struct(order.alias("order"), "record_id")).alias("last"), F.count("*").alias("n"))
+    return stored(last.where("n > 1").select("digest", "payload_bytes", F.col("last.record_id").alias("response_id")), "archives")
 
-    It is null for that record itself, and for payloads under ``least_bytes`` bytes.
-    """
-    same = records.where(F.col("payload_bytes") >= least_bytes).groupBy("digest", "payload_bytes").agg(
-        F.max(F.struct(order.alias("order"), "record_id")).alias("last"), F.count("*").alias("n")).where("n > 1")
-    same = stored(same.select("digest", "payload_bytes", F.col("last.record_id").alias("first_seen")), "archives")
-    return records.join(same, ["digest", "payload_bytes"], "left").withColumn(
-        "refers_to", F.when(F.col("first_seen") != F.col("record_id"), F.col("first_seen"))).drop("first_seen")
+
+def with_revisits(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``records`` with ``refers_to``: the response that has the payload, null for that response and for single payloads."""
+    return records.join(repeated, ["digest", "payload_bytes"], "left").withColumn(
+        "refers_to", F.when(F.col("response_id") != F.col("record_id"), F.col("response_id"))).drop("response_id")
 
 
 def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000) -> None:
     """Write records as gzip-compressed WARC 1.1 files, in parallel."""
 
-    def line(name: str, value) -> F.Column:
+    def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"\r\n{name}: "), value.cast("string"))
 
     revisit = F.col("refers_to").isNotNull()
@@ -120,7 +124,8 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000)
         line("Content-Type", F.when(http, "application/http; msgtype=response").otherwise("application/octet-stream")),
         line("Content-Length", F.octet_length(block)), F.lit(RECORD_END))
     record = F.concat(header.cast("binary"), block).cast("string").alias("value")
-    records.select(record).write.option("maxRecordsPerFile", records_per_file).text(folder, compression="gzip", lineSep=RECORD_END)
+    writer = records.select(record).write.option("maxRecordsPerFile", records_per_file).option("zlib.compress.level", "BEST_SPEED")
+    writer.text(folder, compression="gzip", lineSep=RECORD_END)
 
 
 def warc_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -197,7 +197,8 @@ def report(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_co
     A document is contaminated if hits cover at least ``most_covered`` of its words. Null and
     empty texts have no words and no hits; items without words match nothing.
     """
-    found, names = find_items(docs, items, text_column, item_id, item_text, window, part_words)
+    rows = docs.select(id_column, text_column)
+    found, names = find_items(rows, items, text_column, item_id, item_text, window, part_words)
     return _judged(found, names, most_covered).select(
         id_column, "judged.n_words", "judged.n_hit", "judged.n_items", "judged.items", "judged.hits", "judged.contaminated")
 
@@ -235,10 +236,10 @@ def decontaminated(docs: DataFrame, items: DataFrame, text_column: str = "text",
                    item_text: str = "text", window: int = WINDOW, most_covered: float = 0.05,
                    part_words: int = PART_WORDS) -> DataFrame:
     """The documents that aren't contaminated, with all their columns; remaining hits are cut from the texts."""
-    columns = docs.columns
-    found, names = find_items(docs, items, text_column, item_id, item_text, window, part_words)
+    rows = docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("words"))
+    found, names = find_items(rows, items, "words", item_id, item_text, window, part_words)
     clean = _judged(found, names, most_covered).where(~F.col("judged.contaminated"))
-    text = F.when(F.col("judged.n_hit") > 0, cut_words(as_bytes(text_column), F.col("judged.hits"))).otherwise(F.col(text_column))
-    return clean.withColumn(text_column, text).select(*columns)
+    text = F.when(F.col("judged.n_hit") > 0, cut_words(as_bytes("words"), F.col("judged.hits"))).otherwise(F.col("words"))
+    return clean.select(*[(text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 

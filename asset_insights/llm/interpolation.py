@@ -30,6 +30,8 @@ BUCKET_BYTES = 4 << 20
 STEPS = 8
 ROUNDS = 200
 CLASSES = 64
+#: Stands for an estimate of 0; rounded estimates lie within _SPAN above it.
+_NEVER, _SPAN = -8192, 1 << 14
 _END = np.uint64(0x5D0C0DE5D0C0DE55)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -73,7 +75,7 @@ def token_counts(docs: DataFrame, id_column: str, text_column: str, training: Co
     ``new_words`` and ``new_tokens`` sum to the number of distinct and of all training tokens.
     """
     total = text_bytes(docs, text_column)
-    buckets = count_for(2 * total, bucket_bytes)
+    buckets = 1 + count_for(2 * total, bucket_bytes)
     width = np.uint64((1 << 64) // buckets + 1)
     text = F.col(text_column)
     parts = docs.select(
@@ -149,10 +151,12 @@ def learn_weights(counted: DataFrame, tokens: int, words: int, rounds: int = ROU
             pair, context = _flat(batch["pairs"])[0], _contexts(word, first)
             with np.errstate(divide="ignore", invalid="ignore"):
                 estimates = np.stack(((pair - 1) / np.maximum(context - 1, 1), (word - 1) / max(tokens - 1, 1)))
-                rounded = np.where(estimates > 0, np.round(np.log2(estimates / even) * STEPS), -30_000)
-            rows = np.column_stack((_bit_length(context - 1), *rounded.astype(np.int64)))
-            cells, n = np.unique(rows, axis=0, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"class": cells[:, 0].astype(np.int64), "pair": cells[:, 1], "word": cells[:, 2], "n": n})
+                rounded = np.where(estimates > 0, np.round(np.log2(estimates / even) * STEPS), _NEVER).astype(np.int64)
+            # The class and both estimates in one number.
+            cell = (_bit_length(context - 1) * _SPAN + rounded[0] - _NEVER) * _SPAN + rounded[1] - _NEVER
+            cells, n = np.unique(cell, return_counts=True)
+            yield pa.RecordBatch.from_pydict({
+                "class": cells // _SPAN**2, "pair": cells // _SPAN % _SPAN + _NEVER, "word": cells % _SPAN + _NEVER, "n": n})
 
     cells = (
         counted.where("training").select("words", "pairs").mapInArrow(gather, "class long, pair long, word long, n long")

@@ -66,6 +66,7 @@ def mixed(docs: DataFrame, levels: Mapping[str, Column], weights: list[Mapping[s
     each; a name without one has 1. ``budget`` is in words and defaults to all words there are. A leaf never gets more than
     its budget; it stops before the document that would exceed it. Documents with the same ID and text stand and
     fall together. Null names form a leaf of their own. Documents without words cost nothing.
+    A column ``copies`` that is already there is replaced.
     """
     names = list(levels)
     row = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
@@ -94,7 +95,8 @@ def mixed(docs: DataFrame, levels: Mapping[str, Column], weights: list[Mapping[s
         "leaf", "epochs", F.coalesce("end", F.lit((1 << 63) - 1)).alias("end")), "mixing")
     rows = docs.select(F.struct("*").alias("doc"), F.struct(*[c.alias(n) for n, c in levels.items()]).alias("own"), row.alias("row"))
     copies = F.col("epochs") + ((place < F.col("end")) & (F.col("epochs") < max_epochs)).cast("int")
-    return rows.join(plan, rows["own"].eqNullSafe(plan["leaf"])).select("doc.*", copies.alias("copies")).where("copies > 0")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c != "copies"]
+    return rows.join(plan, rows["own"].eqNullSafe(plan["leaf"])).select(*kept, copies.alias("copies")).where("copies > 0")
 
 
 def repeated(mix: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ def sharded(docs: DataFrame, limit: int, id_column: str = "doc_id", text_column:
 
     Sizes are the UTF-8 bytes of texts; a null text has none. Rows with the same ID and text
     share a hash; where they alone exceed the limit they are dealt over numbered shards.
+    Columns of the new names that are already there are replaced.
     """
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("shard", "shard_bytes")]
     key = F.xxhash64(F.col(id_column), F.col(text_column))
     size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long")
     shards = stored(directory(stored(docs.select(key.alias("key"), size.alias("bytes")), "sharding"), limit), "sharding")
@@ -74,11 +76,11 @@ def sharded(docs: DataFrame, limit: int, id_column: str = "doc_id", text_column:
     entries = shards.select("depth", "prefix", "parts", name.alias("name"), F.col("bytes").alias("all_bytes"), above.alias("above"))
     rows = docs.select(F.struct("*").alias("doc"), key.alias("key"), size.alias("size"))
     placed = rows.join(entries, (_prefix(str(shortest)) == entries["above"]) & (_prefix("depth") == entries["prefix"]))
-    single = placed.where("parts = 1").select("doc.*", F.col("name").alias("shard"), F.col("all_bytes").alias("shard_bytes"))
+    single = placed.where("parts = 1").select(*kept, F.col("name").alias("shard"), F.col("all_bytes").alias("shard_bytes"))
     if most == 1:
         return single
     per_part = F.greatest(F.lit(1), F.floor(F.lit(limit) / F.greatest(F.lit(1), F.col("size")))).cast("long")
     number = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
     dealt = placed.where("parts > 1").withColumn("part", F.floor(number / per_part).cast("long"))
     rows_in_part = F.count("*").over(Window.partitionBy("key", "part"))
-    return single.unionByName(dealt.select("doc.*", F.concat_ws("-", "name", "part").alias("shard"), (F.col("size") * rows_in_part).alias("shard_bytes")))
+    return single.unionByName(dealt.select(*kept, F.concat_ws("-", "name", "part").alias("shard"), (F.col("size") * rows_in_part).alias("shard_bytes")))
