@@ -107,19 +107,22 @@ def service_level_price(service_level: Column, multiplier: Column, uplift: Colum
 def upgrade_price(offer_flag: Column, contract_type: Column, service_level: Column,
                   multiplier: Column, uplift: Column, prefix: str = "") -> Column:
     """Recommended upgrade price by the ordered rules; 0 when no rule matches."""
+    # A null test counts as false in CASE, and every branch shares the one default and cast
+    # at the end: generated code stays small enough to be compiled.
     expr = None
     for flag, contracts, columns in UPGRADE_RULES:
-        cond = F.lit(True)
+        tests = []
         if flag is not None:
-            cond = cond & F.coalesce(offer_flag == F.lit(flag), F.lit(False))
+            tests.append(offer_flag == F.lit(flag))
         if contracts is not None:
-            cond = cond & F.coalesce(contract_type.isin(contracts), F.lit(False))
+            tests.append(contract_type.isin(contracts))
+        cond = tests[0] if len(tests) == 1 else tests[0] & tests[1]
         if columns == SERVICE_LEVEL:
             value = service_level_price(service_level, multiplier, uplift, prefix)
         else:
-            value = F.coalesce(*[F.col(prefix + c).cast(PRICE) for c in columns], F.lit(0).cast(PRICE))
+            value = F.coalesce(*[F.col(prefix + c) for c in columns])
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(F.lit(0)).cast(PRICE)
+    return F.coalesce(expr, F.lit(0)).cast(PRICE)
 
 
 def premium_price(l2nbd: Column, l2swt: Column) -> Column:

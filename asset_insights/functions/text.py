@@ -59,8 +59,3 @@ def is_not_covered(c: Column) -> Column:
 def not_in(c: Column, values: list[str]) -> Column:
     """True when ``c`` is null or not among ``values`` (a null passes)."""
     return ~F.coalesce(c.isin(values), F.lit(False))
-
-
-def is_true(c: Column) -> Column:
-    """Three-valued logic collapsed to two: null counts as false."""
-    return F.coalesce(c, F.lit(False))

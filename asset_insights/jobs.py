@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asset_insights import schemas, sinks
 from asset_insights.functions import dates, pricing as pricing_fn, quality as quality_fn, text
-from asset_insights.operators import (accounts, cleaning, intake, metrics, pricing, quality, requests,
-                                      tracker)
+from asset_insights.operators import (accounts, cleaning, enrichment, intake, metrics, pricing, profiles, quality,
+                                      requests, tracker)
 from asset_insights.plans import reports
 from asset_insights.session import run_folder
 from asset_insights.sources import csv_extracts
@@ -81,8 +82,8 @@ def lookup_request(spark, root):
                                    intake.sheet_request_ids(_sheet(t)))
 
 
-def latest_requests(spark, root):
-    return requests.latest_requests(requests.current_requests(_t(spark, root).requests))
+def latest_requests(spark, root, k: int | None = 1000):
+    return requests.latest_requests(requests.current_requests(_t(spark, root).requests), k=k)
 
 
 def id_lists(spark, root):
@@ -161,14 +162,14 @@ def scan_telemetry(spark, root):
 def scan_contracts(spark, root):
     """Distinct contracts of the requested accounts with architecture, type and flags."""
     t = _t(spark, root)
-    a = accounts.scan_accounts(t.assets, _requested(t)).filter(F.col("contract_number").isNotNull())
-    return (a.groupBy("id_type", "account_id", "contract_number")
-            .agg(F.min("contract_type").alias("contract_type"),
-                 F.min("business_entity_name").alias("architecture"),
-                 F.min("service_brand_code").alias("service_brand_code"),
-                 F.max("current_sspt_flag").alias("current_sspt_flag"),
-                 F.max("success_track_yorn").alias("success_track_yorn"),
-                 F.count(F.lit(1)).alias("lines")))
+    # The attributes come from one and the same line of the contract.
+    line = F.max(F.struct("contract_type", F.col("business_entity_name").alias("architecture"), "service_brand_code",
+                          "current_sspt_flag", "success_track_yorn"))
+    contracts = (t.assets.filter(F.col("contract_number").isNotNull())
+                 .groupBy("id_type", "account_id", "contract_number")
+                 .agg(line.alias("line"), F.count(F.lit(1)).alias("lines")))
+    return accounts.scan_accounts(contracts, _requested(t)).select(
+        "id_type", "account_id", "contract_number", "line.*", "lines")
 
 
 def account_names(spark, root):
@@ -284,6 +285,32 @@ def renewal_quarter_profile(spark, root):
     return metrics.renewal_quarter_profile(reports.request_set(t).bridge, t.assets)
 
 
+def opportunity_by_quarter(spark, root):
+    """Base and upgrade opportunity per request and contract-end quarter."""
+    t = _t(spark, root)
+    pricing.assert_unique_prices(t.price_list)
+    return pricing.opportunity_by_quarter(reports.request_set(t).bridge, t.assets, t.price_list)
+
+
+def support_case_trend(spark, root):
+    """Support cases per request, creation quarter and severity."""
+    t = _t(spark, root)
+    return profiles.support_case_trend(cleaning.latest_case_extract(t.support_cases), reports.request_set(t).bridge)
+
+
+def agreement_profile(spark, root):
+    """Agreement position per request and architecture."""
+    t = _t(spark, root)
+    return profiles.agreement_profile(t.agreement_details, t.agreement_eligibility, reports.request_set(t).bridge)
+
+
+def enrich_assets(spark, root):
+    """The enriched installed-base data source, written to a run folder and read back."""
+    t = _t(spark, root)
+    lines = enrichment.enrich_assets(t.assets, t.contract_types, t.sspt_eligibility, t.product_banding, t.price_list)
+    return sinks.write_snapshot(lines, run_folder(spark, "enrich_assets"), "data_source")
+
+
 def _premium(spark, root):
     t = _t(spark, root)
     rs = reports.request_set(t)
@@ -435,8 +462,13 @@ def _qa(spark, root):
 
 def qa_report(spark, root):
     """QA verdicts per pending request, written to a QA table in a run folder."""
-    qa = _qa(spark, root)
-    return sinks.write_snapshot(qa, run_folder(spark, "qa_report"), "qa")
+    t = _t(spark, root)
+    partials = metrics.account_amounts(t.assets).persist()
+    try:
+        qa = reports.qa_for(reports.request_set(t), t.assets, partials)
+        return sinks.write_snapshot(qa, run_folder(spark, "qa_report"), "qa")
+    finally:
+        partials.unpersist()
 
 
 def qa_severity(spark, root):
@@ -491,14 +523,17 @@ def analyst_queue(spark, root):
     return intake.analyst_queue(sheet, busiest_analyst(sheet))
 
 
-def intake_requests(spark, root):
-    """The daily intake of the latest modification day, for the analyst busiest since its cut-off."""
+def intake_requests(spark, root, window: int | None = intake.INTAKE_WINDOW):
+    """The daily intake of the latest modification day, for the analyst busiest since its cut-off.
+
+    ``window`` bounds the newest rows looked at; ``None`` lifts the bound.
+    """
     t = _t(spark, root)
     sheet = _sheet(t)
     day = latest_day(t.intake_rows)
     recent = sheet.filter(F.col("modified") >= F.lit(intake.intake_cutoff(day)).cast("timestamp_ntz"))
     analyst = busiest_analyst(recent) or busiest_analyst(sheet)
-    return intake.intake_requests(sheet, analyst, day)
+    return intake.intake_requests(sheet, analyst, day, window)
 
 
 def reconcile_requests(spark, root):
@@ -506,14 +541,14 @@ def reconcile_requests(spark, root):
     return intake.reconcile_requests(_sheet(t), requests.current_requests(t.requests))
 
 
-def insert_new_requests(spark, root):
+def insert_new_requests(spark, root, target: str | None = None):
     """Pending requests missing from the sheet, appended to a sheet-additions table.
 
-    Requests already appended by an earlier run count as present, so a
-    re-run appends nothing.
+    Requests already appended under the same ``target`` count as present, so a
+    re-run appends nothing. Without a target the run starts a table of its own.
     """
     t = _t(spark, root)
-    folder = run_folder(spark, "insert_new_requests")
+    folder = target or run_folder(spark, "insert_new_requests")
     return insert_into_sheet(spark, t, f"{folder}/sheet_additions")
 
 
@@ -523,8 +558,8 @@ def insert_into_sheet(spark, t: Tables, additions: str) -> DataFrame:
     try:
         present = present.unionByName(spark.read.schema("request_id bigint, fields map<string,string>")
                                       .parquet(additions).select("request_id"))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
     new = intake.insert_new_requests(pending, present)
     run = f"run={dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
@@ -550,18 +585,20 @@ def incremental_intake(spark, root):
 
 # --- sinks and tracker ------------------------------------------------------------------
 
-def append_nonempty(spark, root):
+def append_nonempty(spark, root, target: str | None = None):
+    """Tagged asset lines appended to the report table under ``target``, or a fresh folder."""
     tagged = attach_request(spark, root)
-    folder = run_folder(spark, "append_nonempty")
+    folder = target or run_folder(spark, "append_nonempty")
     result = sinks.append_nonempty(tagged, f"{folder}/assets_report", "assets_report")
     return sinks.append_result(spark, [result])
 
 
-def backup_tables(spark, root):
+def backup_tables(spark, root, target: str | None = None):
+    """Source tables appended to their backups under ``target``, or a fresh folder."""
     t = _t(spark, root)
     names = ["assets", "support_cases", "telemetry", "adoption", "agreement_details",
              "agreement_eligibility", "requests"]
-    counts = sinks.backup_tables({n: t[n] for n in names}, run_folder(spark, "backup_tables"))
+    counts = sinks.backup_tables({n: t[n] for n in names}, target or run_folder(spark, "backup_tables"))
     return spark.createDataFrame(counts, "table_name string, rows_appended bigint")
 
 
@@ -610,6 +647,7 @@ def publish_reports(spark, root):
     return reports.publish_reports(spark, _t(spark, root), run_folder(spark, "publish_reports"))
 
 
-def run_reports(spark, root):
+def run_reports(spark, root, target: str | None = None, run_id: str = "run"):
+    """The whole report run; one with the same ``target`` and ``run_id`` replaces its own output."""
     t = _t(spark, root)
-    return reports.run_reports(spark, root, run_folder(spark, "run_reports"), latest_day(t.requests))
+    return reports.run_reports(spark, root, target or run_folder(spark, "run_reports"), latest_day(t.requests), run_id=run_id)

@@ -34,33 +34,21 @@ def attach_request(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     return tagged.select("request_id", "report_key", *fact.columns)
 
 
-def _case_keys(cases: DataFrame) -> DataFrame:
-    """Support cases with the two account keys they can be reached by."""
-    return cases.withColumns({
-        "_own_type": F.col("flag"),
-        "_cr_party": F.when(F.col("flag") == F.lit("GU"), F.col("party_id")),
-    })
-
-
 def scan_support_case_accounts(cases: DataFrame, accounts: DataFrame) -> DataFrame:
     """Support cases of the requested accounts, each matching row once.
 
     A case matches a requested SAV, GU or CAV account through (flag,
     account_id) and a requested CR ID through the party of a GU-flagged case.
-    Both are equi semi joins, so no row is multiplied.
+    Only semi and anti joins, so no row is multiplied, however often an account
+    is listed; only GU cases with a party meet the CR IDs.
     """
     acc = accounts.select(*ACCOUNT_KEY)
-    own = acc.filter(F.col("id_type") != F.lit("CR")).select(
-        F.col("id_type").alias("_own_type"), F.col("account_id").alias("_own_id"), F.lit(True).alias("_m1"))
-    cr = acc.filter(F.col("id_type") == F.lit("CR")).select(
-        F.col("account_id").alias("_cr_party"), F.lit(True).alias("_m2"))
-    keyed = _case_keys(cases)
-    matched = (keyed
-               .join(own, (keyed["_own_type"] == own["_own_type"]) & (keyed["account_id"] == own["_own_id"]), "left")
-               .drop(own["_own_type"])
-               .join(cr, "_cr_party", "left"))
-    return matched.filter(F.coalesce(F.col("_m1"), F.lit(False)) | F.coalesce(F.col("_m2"), F.lit(False))) \
-                  .select(*cases.columns)
+    own = acc.filter(F.col("id_type") != F.lit("CR")).select(F.col("id_type").alias("flag"), "account_id")
+    parties = acc.filter(F.col("id_type") == F.lit("CR")).select(F.col("account_id").alias("party_id"))
+    with_party = cases.filter((F.col("flag") == F.lit("GU")) & F.col("party_id").isNotNull())
+    via_party = with_party.join(parties, "party_id", "left_semi").join(own, ["flag", "account_id"], "left_anti")
+    return (cases.join(own, ["flag", "account_id"], "left_semi").select(*cases.columns)
+            .unionByName(via_party.select(*cases.columns)))
 
 
 def attach_request_cases(cases: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -107,20 +95,20 @@ def account_row_counts(assets: DataFrame, telemetry: DataFrame, accounts: DataFr
 
     ``uncovered`` counts asset rows NOT COVERED, ``appliances`` telemetry rows,
     ``coverage`` all asset rows and ``contracts`` distinct contract numbers.
-    Each count is aggregated per account before meeting the account list.
+    Each count is aggregated per account before it meets the account list, so a
+    hot account is one row per partition by then.
     """
     from asset_insights.functions.text import is_not_covered
 
     acc = accounts.select(*ACCOUNT_KEY).distinct()
-    a = scan_accounts(assets, acc)
-    asset_counts = a.groupBy(*ACCOUNT_KEY).agg(
+    asset_counts = scan_accounts(assets.groupBy(*ACCOUNT_KEY).agg(
         F.count_if(F.coalesce(is_not_covered(F.col("coverage")), F.lit(False))).alias("uncovered"),
-        F.count(F.lit(1)).alias("coverage"))
-    contracts = (a.filter(F.col("contract_number").isNotNull())
-                 .select(*ACCOUNT_KEY, "contract_number").distinct()
-                 .groupBy(*ACCOUNT_KEY).agg(F.count(F.lit(1)).alias("rows")))
-    appliances = (scan_accounts(telemetry, acc).groupBy(*ACCOUNT_KEY)
-                  .agg(F.count(F.lit(1)).alias("rows")))
+        F.count(F.lit(1)).alias("coverage")), acc)
+    contracts = scan_accounts(
+        assets.filter(F.col("contract_number").isNotNull())
+        .select(*ACCOUNT_KEY, "contract_number").distinct()
+        .groupBy(*ACCOUNT_KEY).agg(F.count(F.lit(1)).alias("rows")), acc)
+    appliances = scan_accounts(telemetry.groupBy(*ACCOUNT_KEY).agg(F.count(F.lit(1)).alias("rows")), acc)
     unpivot = asset_counts.select(
         *ACCOUNT_KEY, F.explode(F.array(
             F.struct(F.lit("uncovered").alias("dataset"), F.col("uncovered").alias("rows")),

@@ -140,8 +140,11 @@ def publish_assets(tagged: DataFrame) -> DataFrame:
 
 
 def order_by_request(tagged: DataFrame) -> DataFrame:
-    """Tagged rows ordered by request, nulls last (a range-partitioned sort)."""
-    return tagged.orderBy(F.col("request_id").asc_nulls_last())
+    """Tagged rows ordered by request, nulls last (a range-partitioned sort).
+
+    Within a request rows stand by a hash, so that a large request spans several tasks.
+    """
+    return tagged.orderBy(F.col("request_id").asc_nulls_last(), F.xxhash64(*tagged.columns))
 
 
 def publish_coverage(tagged: DataFrame) -> DataFrame:

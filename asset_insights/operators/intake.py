@@ -106,10 +106,13 @@ def last_n_rows(rows: DataFrame, n: int = 100) -> DataFrame:
 
 
 def intake_requests(sheet: DataFrame, analyst: str, run_date: dt.date,
-                    window: int = INTAKE_WINDOW) -> DataFrame:
-    """Daily intake: one analyst's validated, in-process requests changed since the look-back."""
+                    window: int | None = INTAKE_WINDOW) -> DataFrame:
+    """Daily intake: one analyst's validated, in-process requests changed since the look-back.
+
+    Only the ``window`` newest changed rows are looked at; ``None`` takes them all.
+    """
     recent = modified_since(sheet, intake_cutoff(run_date))
-    newest = recent.orderBy(F.col("position").desc()).limit(window)
+    newest = recent if window is None else recent.orderBy(F.col("position").desc()).limit(window)
     numbered = newest.withColumn("_rid", sheet_request_id()).filter(F.col("_rid").isNotNull())
     return validated_in_process(numbered, analyst).select(
         "row_id", F.col("_rid").alias("request_id"), *queue_columns())

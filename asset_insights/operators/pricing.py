@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asset_insights import schemas
 from asset_insights.functions import dates, pricing
 from asset_insights.operators.accounts import ACCOUNT_KEY
-from asset_insights.operators.metrics import premium_candidate, premium_columns, request_ids, with_key
+from asset_insights.operators.metrics import per_request, premium_candidate, premium_columns, request_ids, with_key
 
 PRICE_PREFIX = "price_"
 
@@ -52,7 +52,8 @@ def attach_base_price(assets: DataFrame, prices: DataFrame) -> DataFrame:
             .withColumnRenamed(PRICE_PREFIX + "snt", "snt"))
 
 
-def _upgrade_price(prefix: str = PRICE_PREFIX):
+def recommended_price(prefix: str = PRICE_PREFIX) -> Column:
+    """The upgrade price of lines that carry looked-up prices."""
     return pricing.upgrade_price(F.col("sntc_sspt_offer_flag"), F.col("contract_type"),
                                  F.col("service_level"), F.col("multiplier"), F.col("uplift"), prefix)
 
@@ -76,7 +77,7 @@ def service_level_prices(assets: DataFrame, prices: DataFrame) -> DataFrame:
 def upgrade_prices(assets: DataFrame, prices: DataFrame) -> DataFrame:
     keys = ["product_id", "sntc_sspt_offer_flag", "contract_type", "service_level", "uplift", "multiplier"]
     return distinct_priced(assets, prices, keys, schemas.PRICE_CODES).select(
-        *keys, _upgrade_price().alias("upgrade_price"))
+        *keys, recommended_price().alias("upgrade_price"))
 
 
 def premium_prices(prices: DataFrame) -> DataFrame:
@@ -91,9 +92,11 @@ def upgrade_candidates(assets: DataFrame) -> DataFrame:
 
 
 def account_opportunity(assets: DataFrame, prices: DataFrame,
-                        as_of: dt.datetime | str = dates.DEFAULT_AS_OF) -> DataFrame:
+                        as_of: dt.datetime | str = dates.DEFAULT_AS_OF, keys: list[Column] | None = None) -> DataFrame:
     """Per-account partial sums of the three opportunities, from one priced pass.
 
+    ``keys`` are further columns to group by.
+
     Columns: rows, base_rows, base_sum, upgrade_gap, premium_opp_price,
     premium_opp_current, default_total, and the premium QA partials of
     :func:`asset_insights.operators.metrics.account_amounts`.
@@ -103,7 +106,7 @@ def account_opportunity(assets: DataFrame, prices: DataFrame,
     base = pricing.base_candidate(F.col("coverage"), F.col("product_type"),
                                   dates.parse_support_end(F.col("ldos")), as_of)
     annualized = F.col("annualized_extended_contract_line_list_usd_amount")
-    gap = _upgrade_price() - annualized
+    gap = recommended_price() - annualized
     upgrade = pricing.upgrade_candidate(F.col("eligible"), F.col("coverage"), F.col("adjusted_category"),
                                         F.col("convertsto"), F.col("sntc_sspt_offer_flag"))
     premium = pricing.premium_price(F.col(PRICE_PREFIX + "l2nbd"), F.col(PRICE_PREFIX + "l2swt"))
@@ -112,7 +115,7 @@ def account_opportunity(assets: DataFrame, prices: DataFrame,
                  & F.coalesce(F.col("adjusted_category").isin(pricing.OFFER_BANDS), F.lit(False))
                  & F.coalesce(premium - annualized >= 0, F.lit(False)))
     value_cand = premium_candidate()
-    return priced.groupBy(*ACCOUNT_KEY).agg(
+    return priced.groupBy(*ACCOUNT_KEY, *(keys or [])).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(base).alias("base_rows"),
         F.sum(F.when(base, F.coalesce(snt, F.lit(0)))).alias("base_sum"),
@@ -162,6 +165,23 @@ def opportunity_figures(requests: DataFrame, bridge: DataFrame, assets: DataFram
                       .alias("default_service_total"), *premium_columns())
 
 
+def opportunity_by_quarter(bridge: DataFrame, assets: DataFrame, prices: DataFrame,
+                           as_of: dt.datetime | str = dates.DEFAULT_AS_OF) -> DataFrame:
+    """Base and upgrade opportunity per request and contract-end quarter; null is a quarter too.
+
+    Base is in thousands and null in quarters without a candidate; upgrade is
+    unrounded, so that the quarters of a request add up to its total.
+    """
+    partials = account_opportunity(assets, prices, as_of, [F.col("contract_line_end_quarter").alias("quarter")])
+    rolled = per_request(None, bridge, partials, {
+        "base_rows": F.sum("base_rows"), "base_sum": F.sum("base_sum"), "upgrade_gap": F.sum("upgrade_gap"),
+    }, keys=["quarter"])
+    base = F.when(F.col("base_rows") > 0, (F.coalesce("base_sum", F.lit(0)) / F.lit(1000)).cast("decimal(38,6)"))
+    return with_key(rolled).select(
+        "request_id", "report_key", F.col("quarter").cast("int"), base.alias("base_opportunity"),
+        F.coalesce("upgrade_gap", F.lit(0)).cast("decimal(38,2)").alias("upgrade_opportunity"))
+
+
 def uncovered_estimate(requests: DataFrame, bridge: DataFrame, assets: DataFrame, prices: DataFrame,
                        price_code: str = "snt", product_types_out: list[str] | None = None,
                        as_of: dt.datetime | str = dates.DEFAULT_AS_OF) -> DataFrame:

@@ -124,15 +124,15 @@ def lookup_request(current: DataFrame, request_ids: DataFrame | Iterable[int]) -
 
 
 def latest_requests(current: DataFrame, statuses: Iterable[str] = PENDING_STATUSES,
-                    k: int = 1000) -> DataFrame:
-    """The newest ``k`` current requests with a status in ``statuses``.
+                    k: int | None = 1000) -> DataFrame:
+    """The newest ``k`` current requests with a status in ``statuses``; all of them for ``None``.
 
     Ordered by creation time (newest first, nulls last) then request ID; the
     sort and limit run as one bounded top-k per partition.
     """
-    return (current.filter(F.col("status").isin(list(statuses)))
-            .orderBy(F.col("date_created").desc_nulls_last(), F.col("request_id").asc())
-            .limit(k))
+    newest = (current.filter(F.col("status").isin(list(statuses)))
+              .orderBy(F.col("date_created").desc_nulls_last(), F.col("request_id").asc()))
+    return newest if k is None else newest.limit(k)
 
 
 def id_lists(pending: DataFrame, separator: str = ",") -> DataFrame:

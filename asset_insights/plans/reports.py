@@ -122,18 +122,18 @@ def qa_for(rs: RequestSet, assets: DataFrame, partials: DataFrame | None = None)
 
 
 def tracker_updates(t: Tables, rs: RequestSet, run_date: dt.date, analyst: str,
-                    url_template: str) -> DataFrame:
-    tiers = metrics.report_tier(rs.all_requests, rs.bridge, t.assets, t.telemetry)
+                    url_template: str, partials: DataFrame | None = None) -> DataFrame:
+    tiers = metrics.report_tier(rs.all_requests, rs.bridge, t.assets, t.telemetry, partials)
     return tracker.update_tracker(rs.pending, tiers, run_date, analyst, url_template)
 
 
 def close_requests(t: Tables, out_root: str, run_date: dt.date, analyst: str = DEFAULT_ANALYST,
                    url_template: str = DEFAULT_URL_TEMPLATE, run_id: str | None = None,
-                   rs: RequestSet | None = None) -> DataFrame:
+                   rs: RequestSet | None = None, partials: DataFrame | None = None) -> DataFrame:
     """Set report fields, write outbox payloads and a new tracker snapshot, settle by replies."""
     run_id = run_id or uuid.uuid4().hex
     rs = rs or request_set(t)
-    updates = tracker_updates(t, rs, run_date, analyst, url_template)
+    updates = tracker_updates(t, rs, run_date, analyst, url_template, partials)
     settled = tracker.settle_requests(rs.pending, t.acknowledgements)
     closed = tracker.close_requests(updates, settled)
     written = sinks.write_snapshot(closed, f"{out_root}/closed_requests", run_id)
@@ -156,16 +156,18 @@ def run_reports(spark: SparkSession, root: str, out_root: str, run_date: dt.date
     validate_sources(spark, root, list(schemas.TABLES))
     t = Tables(spark, root)
     rs = request_set(t).cached()
+    # Summed once: QA, tiers and attributes all start from the figures per account.
+    partials = metrics.account_amounts(t.assets).persist()
     try:
         for name, df in tag_datasets(t, rs.pending_bridge).items():
             sinks.write_snapshot(df, f"{out_root}/{name}", run_id)
-        partials = metrics.account_amounts(t.assets)
         qa = sinks.write_snapshot(qa_for(rs, t.assets, partials), f"{out_root}/qa", run_id)
-        closed = close_requests(t, out_root, run_date, analyst, url_template, run_id, rs)
+        closed = close_requests(t, out_root, run_date, analyst, url_template, run_id, rs, partials)
         tiers = metrics.report_tier(rs.all_requests, rs.bridge, t.assets, t.telemetry, partials)
         attrs = metrics.asset_attributes(rs.all_requests, rs.bridge, t.assets, partials)
         summary = sinks.write_snapshot(_summary(rs, tiers, attrs, qa, closed), f"{out_root}/summary", run_id)
     finally:
+        partials.unpersist()
         rs.release()
     return summary
 

@@ -111,6 +111,13 @@ PRICE_LIST = (
 
 ANALYSTS = "analyst string, current_load int, reserved_segment string, active boolean"
 
+CONTRACT_TYPES = (
+    "contract_type string, description string, convertsto string, sntc_sspt_offer_flag string, "
+    "current_sspt_flag string, service_level string, multiplier decimal(9,4), uplift string"
+)
+PRODUCT_BANDING = "product_family string, adjusted_category string"
+SSPT_ELIGIBILITY = "product_sku string, eligible string"
+
 TABLES: dict[str, str] = {
     "requests": REQUESTS,
     "acknowledgements": ACKNOWLEDGEMENTS,
@@ -124,6 +131,9 @@ TABLES: dict[str, str] = {
     "agreement_eligibility": AGREEMENT_ELIGIBILITY,
     "price_list": PRICE_LIST,
     "analysts": ANALYSTS,
+    "contract_types": CONTRACT_TYPES,
+    "product_banding": PRODUCT_BANDING,
+    "sspt_eligibility": SSPT_ELIGIBILITY,
 }
 
 

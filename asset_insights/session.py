@@ -41,15 +41,14 @@ def build_session(app_name: str = "asset_insights", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the warehouse folder and raises when neither is set:
-    output and lineage cuts must go to shared storage that survives the loss
-    of an executor.
+    Output and lineage cuts must go to shared storage that survives the loss of
+    an executor, so it raises when no folder is named. Only a local session,
+    which has one machine, falls back to its warehouse folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        # The warehouse folder is the session's other shared location.
+    if not path and spark.sparkContext.master.startswith("local["):
         path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")

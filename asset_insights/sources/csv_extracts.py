@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from asset_insights import schemas
 from asset_insights.operators.accounts import scan_accounts
 from asset_insights.operators.cleaning import coverage_projection
+from asset_insights.sinks import CSV_OPTIONS
 
 EXTRACT_TYPES = ["SAV", "GU"]
 INSTALLED_BASE = "installed_base"
@@ -27,9 +28,9 @@ COVERAGE_SCHEMA = (
 def write_extracts(assets: DataFrame, folder: str) -> None:
     """Write the installed-base and coverage extracts of the SAV and GU accounts as CSV."""
     base = assets.filter(F.col("id_type").isin(EXTRACT_TYPES))
-    (base.write.mode("overwrite").option("header", True).partitionBy("id_type")
+    (base.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("id_type")
      .csv(f"{folder}/{INSTALLED_BASE}"))
-    (coverage_projection(base).write.mode("overwrite").option("header", True).partitionBy("id_type")
+    (coverage_projection(base).write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("id_type")
      .csv(f"{folder}/{COVERAGE}"))
 
 
@@ -40,18 +41,22 @@ def _installed_base_schema() -> str:
 
 def read_extract(spark: SparkSession, folder: str, name: str, types: list[str]) -> DataFrame:
     schema = _installed_base_schema() if name == INSTALLED_BASE else COVERAGE_SCHEMA
-    df = spark.read.schema(schema).option("header", True).csv(f"{folder}/{name}")
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{folder}/{name}")
     return df.filter(F.col("id_type").isin(types))
 
 
 def read_csv_extracts(spark: SparkSession, folder: str, accounts: DataFrame) -> DataFrame:
-    """Installed-base extract rows of the requested SAV and GU accounts.
+    """Rows of both extracts for the requested SAV and GU accounts, told apart by ``extract``.
 
-    Only folders of the types requested are read (partition pruning).
+    Coverage rows have nulls in the columns that only the installed base has. Only
+    folders of the types requested are read (partition pruning).
     """
     wanted = accounts.filter(F.col("id_type").isin(EXTRACT_TYPES))
     base = read_extract(spark, folder, INSTALLED_BASE, EXTRACT_TYPES)
-    return scan_accounts(base, wanted).select(*schemas.columns("assets"))
+    installed = scan_accounts(base, wanted).select(F.lit(INSTALLED_BASE).alias("extract"), *schemas.columns("assets"))
+    coverage = read_coverage_extract(spark, folder, accounts).withColumns({
+        "extract": F.lit(COVERAGE), "item_quantity": F.col("item_quantity").cast("double")})
+    return installed.unionByName(coverage, allowMissingColumns=True)
 
 
 def read_coverage_extract(spark: SparkSession, folder: str, accounts: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ def _upsert_batch(table: str, titles: list[tuple[str, int]], analyst: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         candidates = queue_rows(batch, titles, analyst)
-        held = (spark.read.schema(INTAKE_SCHEMA).parquet(table)
+        # A replayed batch must not see what its first attempt wrote.
+        held = (spark.read.schema(f"{INTAKE_SCHEMA}, batch bigint").parquet(table)
+                .filter(F.col("batch") != batch_id)
                 .groupBy("request_id").agg(F.min("position").alias("_held")))
         new = (candidates.join(held, "request_id", "left")
                .filter(F.col("_held").isNull() | (F.col("position") < F.col("_held")))
@@ -65,7 +67,7 @@ def _upsert_batch(table: str, titles: list[tuple[str, int]], analyst: str):
 
 
 def start_intake(spark: SparkSession, rows_path: str, columns: DataFrame, analyst: str, table: str,
-                 checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+                 checkpoint: str, files_per_batch: int = 64, available_now: bool = True):
     """Start the intake stream from the sheet-row files at ``rows_path`` into ``table``."""
     titles = sheet_titles(columns)
     # An empty, schema-only folder makes the table readable before the first batch lands.
