@@ -12,7 +12,6 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +24,6 @@ PLAIN = bytes(
 #: Text that numpy works on at a time; its arrays take about thirty times as much.
 CHUNK_BYTES = 2 << 20
 
-_MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -38,17 +36,13 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = mixed(np.arange(256, dtype=np.uint64))
-_powers: dict[int, np.ndarray] = {}
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
-    """base ** 0, base ** 1, ... modulo 2 ** 64, kept between calls."""
-    table = _powers.get(base)
-    if table is None or len(table) < size:
-        table = np.full(max(size, CHUNK_BYTES + 1), base, np.uint64)
-        table[0] = 1
-        _powers[base] = table = np.multiply.accumulate(table)
-    return table[:size]
+def _powers(base: int, size: int) -> np.ndarray:
+    """base ** 0, base ** 1, ... modulo 2 ** 64."""
+    table = np.full(size, base, np.uint64)
+    table[:1] = 1
+    return np.multiply.accumulate(table, out=table)
 
 
 class Words(NamedTuple):
@@ -65,11 +59,11 @@ class Words(NamedTuple):
     def run_hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """A hash of the text from word ``first[i]`` to word ``last[i]``, wherever it stands."""
         codes = _BYTE_CODES[np.frombuffer(self.buffer, np.uint8)]
-        codes *= _power_table(_BASE, len(codes))
+        codes *= _powers(_BASE, len(codes))
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes, out=sums[1:])
         start = self.start[first]
-        inverse = _power_table(pow(_BASE, -1, 1 << 64), len(codes) + 1)
+        inverse = _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)
         return mixed((sums[self.end[last]] - sums[start]) * inverse[start])
 
 
@@ -109,12 +103,3 @@ def pieces(texts: list[bytes | None], limit: int = CHUNK_BYTES) -> Iterator[tupl
 def as_bytes(text: str | Column) -> Column:
     """A text column as UTF-8 bytes, the form in which the functions here take it."""
     return (F.col(text) if isinstance(text, str) else text).cast("binary")
-
-
-def structs(schema: pa.Schema, columns: dict[str, list | np.ndarray | pa.Array]) -> pa.StructArray:
-    """Columns of equal length as one array of structs."""
-    arrays = [
-        c if isinstance(c, pa.Array) else pa.array(c, schema.field(name).type)
-        for name, c in columns.items()
-    ]
-    return pa.StructArray.from_arrays(arrays, fields=[schema.field(name) for name in columns])
