@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from asset_insights.llm.words import as_bytes, plain_words
 
@@ -27,7 +26,9 @@ WINDOW = 13
 #: Words of the items in one automaton; it takes a few hundred bytes for each.
 PART_WORDS = 200_000
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-FOUND = "struct<n_words: long, hits: array<struct<first: int, last: int>>, items: array<string>>"
+#: Words from ``first`` to ``last`` are hit; they stand from ``from_byte`` up to ``to_byte`` of the text.
+HITS = "array<struct<first: int, last: int, from_byte: int, to_byte: int>>"
+FOUND = f"struct<n_words: long, hits: {HITS}, items: array<string>>"
 
 
 class PassageFinder:
@@ -132,15 +133,16 @@ class PassageFinder:
 def _parts(items: DataFrame, id_column: str, text_column: str, part_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
     """The items in lists of about ``part_words`` words; one list is on the driver at a time."""
     rows = items.select(F.coalesce(F.col(id_column).cast("string"), F.lit("")), as_bytes(text_column))
-    part, size = [], 0
+    part, size, full = [], 0, False
     for name, text in rows.toLocalIterator():
         words = plain_words(text and bytes(text))
         part.append((name, words))
         size += len(words)
         if size >= part_words:
             yield part
-            part, size = [], 0
-    yield part
+            part, size, full = [], 0, True
+    if part or not full:
+        yield part
 
 
 def find_items(docs: DataFrame, items: DataFrame, text_column: str = "text", item_id: str = "item_id",
@@ -157,31 +159,41 @@ def find_items(docs: DataFrame, items: DataFrame, text_column: str = "text", ite
     return docs, names
 
 
+def _spans(text: bytes | None, words: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """Spans of words with the bytes that they cover."""
+    if not words:
+        return []
+    places = [m.span() for m in _WORD.finditer(text or b"")]
+    return [{"first": a, "last": b, "from_byte": places[a][0], "to_byte": places[b][1]} for a, b in words]
+
+
 def _finder(shared, window: int):
     @F.arrow_udf(FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = PassageFinder(shared.value, window)
         kind = pa.struct([("n_words", pa.int64()),
-                          ("hits", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
+                          ("hits", pa.list_(pa.struct([(n, pa.int32()) for n in ("first", "last", "from_byte", "to_byte")]))),
                           ("items", pa.list_(pa.string()))])
         for batch in batches:
             rows = []
-            for text in batch:
-                words = plain_words(text.as_py())
+            for text in batch.to_pylist():
+                words = plain_words(text)
                 spans, found = finder.find(words)
-                rows.append((len(words), [{"first": a, "last": b} for a, b in spans], sorted(found)))
+                rows.append((len(words), _spans(text, spans), sorted(found)))
             yield pa.array([dict(zip(("n_words", "hits", "items"), r, strict=True)) for r in rows], kind)
 
-    return find
+    # Otherwise a filter on the findings would search every text a second time.
+    return find.asNondeterministic()
 
 
 def _merged(hits: Column) -> Column:
     """Spans in order, with those that touch or overlap joined."""
-    start = F.array().cast("array<struct<first: int, last: int>>")
+    start = F.array().cast(HITS)
 
     def add(done: Column, span: Column) -> Column:
         last = F.element_at(done, -1)
-        joined = F.struct(last["first"].alias("first"), F.greatest(last["last"], span["last"]).alias("last"))
+        joined = F.struct(last["first"].alias("first"), F.greatest(last["last"], span["last"]).alias("last"),
+                          last["from_byte"].alias("from_byte"), F.greatest(last["to_byte"], span["to_byte"]).alias("to_byte"))
         touches = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["last"] >= span["first"] - 1)
         return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(
             F.concat(done, F.array(span)))
@@ -216,20 +228,17 @@ def _judged(found: DataFrame, names: list[str], most_covered: float) -> DataFram
         F.coalesce((n_hit > 0) & (F.try_divide(n_hit, n_words) >= most_covered), F.lit(False)).alias("contaminated")))
 
 
-@F.arrow_udf(StringType())
-def cut_words(texts: pa.Array, hits: pa.Array) -> pa.Array:
-    """The texts without the given spans of words; what stands around the spans stays."""
-    out = []
-    for text, spans in zip(texts.to_pylist(), hits.to_pylist(), strict=True):
-        if text and spans:
-            places = [m.span() for m in _WORD.finditer(text)]
-            kept, at = [], 0
-            for span in spans:
-                kept.append(text[at : places[span["first"]][0]])
-                at = places[span["last"]][1]
-            text = b"".join([*kept, text[at:]])
-        out.append(text)
-    return pa.array(out, pa.binary()).cast(pa.string())
+def cut_spans(text: str | Column, hits: str | Column) -> Column:
+    """The text without the bytes of the spans in ``hits``; what stands around them stays."""
+    whole = as_bytes(text)
+
+    def add(done: Column, span: Column) -> Column:
+        before = F.substring(whole, done["at"] + 1, span["from_byte"] - done["at"])
+        return F.struct(span["to_byte"].alias("at"), F.concat(done["kept"], before).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").cast("binary").alias("kept"))
+    return F.aggregate(hits, start, add, lambda done: F.concat(
+        done["kept"], F.substring(whole, done["at"] + 1, F.octet_length(whole)))).cast("string")
 
 
 def decontaminated(docs: DataFrame, items: DataFrame, text_column: str = "text", item_id: str = "item_id",
@@ -239,7 +248,5 @@ def decontaminated(docs: DataFrame, items: DataFrame, text_column: str = "text",
     rows = docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("words"))
     found, names = find_items(rows, items, "words", item_id, item_text, window, part_words)
     clean = _judged(found, names, most_covered).where(~F.col("judged.contaminated"))
-    text = F.when(F.col("judged.n_hit") > 0, cut_words(as_bytes("words"), F.col("judged.hits"))).otherwise(F.col("words"))
+    text = F.when(F.col("judged.n_hit") > 0, cut_spans("words", "judged.hits")).otherwise(F.col("words"))
     return clean.select(*[(text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns])
-
-

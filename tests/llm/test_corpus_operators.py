@@ -162,9 +162,15 @@ def test_benchmark_hits_match_brute_force(spark, docs, rows, part_words):
     assert {r.judged for r in clean.select("judged").distinct().collect()} == {"kept"}
 
 
-def test_cut_words_keeps_what_stands_around(spark):
-    row = spark.sql("select cast('One, two; THREE four.' as binary) t, array(named_struct('first', 1, 'last', 2)) h")
-    assert row.select(contamination.cut_words("t", "h")).first()[0] == "One,  four."
+@pytest.mark.parametrize("part_words", [1, 10_000])
+def test_cuts_keep_what_stands_around(spark, part_words):
+    rest = " ".join(f"é{i}" for i in range(60))
+    rows = spark.createDataFrame([(1, f"Née, two; THREE four. {rest}; (Five) six"), (2, None), (3, "two three")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "two three"), (2, "five")], "item_id long, text string")
+    clean = contamination.decontaminated(rows, bench, most_covered=0.2, part_words=part_words)
+    passes = clean._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+    assert passes == (2 if part_words == 1 else 1)
+    assert {r.doc_id: r.text for r in clean.collect()} == {1: f"Née,  four. {rest}; () six", 2: None}
 
 
 def test_quality_measures_and_ablations(docs, rows):
