@@ -647,6 +647,16 @@ def publish_reports(spark, root):
     return reports.publish_reports(spark, _t(spark, root), run_folder(spark, "publish_reports"))
 
 
+def backfill_reports(spark, root, target: str | None = None):
+    """Pending requests published year by year to the report tables under ``target``, or a fresh folder."""
+    return reports.backfill_reports(spark, _t(spark, root), target or run_folder(spark, "backfill_reports"))
+
+
+def coverage_report(spark, root, target: str | None = None):
+    """Coverage extracts of the pending requests under ``target``, or a fresh folder, with their row counts."""
+    return reports.coverage_report(_t(spark, root), target or run_folder(spark, "coverage_report"))
+
+
 def run_reports(spark, root, target: str | None = None, run_id: str = "run"):
     """The whole report run; one with the same ``target`` and ``run_id`` replaces its own output."""
     t = _t(spark, root)

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from asset_insights import schemas, sinks
 from asset_insights.functions import dates
+from asset_insights.functions.text import is_not_covered, report_key
 from asset_insights.operators import accounts, cleaning, metrics, pricing, quality, requests, tracker
 from asset_insights.sources.tables import Tables, validate_sources
 
 DATASETS = ["assets", "coverage", "support_cases", "telemetry", "adoption", "agreement_details",
             "agreement_eligibility"]
 
+#: Columns that count the rows of the coverage report's extracts.
+COVERAGE_COUNTS = ["coverage_lines", "uncovered_lines", "contract_rows", "case_rows"]
+
 DEFAULT_URL_TEMPLATE = "https://reports.example.org/report/{key}"
 DEFAULT_ANALYST = "asset-insights"
 
@@ -104,6 +108,61 @@ def publish_reports(spark: SparkSession, t: Tables, out_root: str,
         .select("dataset", "rows_written", (~F.col("skipped")).alias("written"))
 
 
+def backfill_reports(spark: SparkSession, t: Tables, out_root: str) -> DataFrame:
+    """Fill the report tables under ``out_root`` with one run per year of pending requests.
+
+    A run owns a partition of each table, so doing it again replaces its rows and
+    leaves other runs alone; the last one is repeated to show it. Returns, per run and
+    dataset, its requests, the rows it wrote and the table's rows after it.
+    Requests without a date form a run of their own, which comes first.
+    """
+    rs = request_set(t)
+    pending = rs.pending.withColumn("run_year", F.year("date_created")).cache()
+    results = {}
+    try:
+        # One row per calendar year.
+        counts = pending.groupBy("run_year").count().orderBy(F.col("run_year").asc_nulls_first()).collect()
+        for year, n in [*counts, *counts[-1:]]:
+            due = pending.filter(F.col("run_year").eqNullSafe(F.lit(year).cast("int")))
+            for name, df in tag_datasets(t, requests.request_accounts(due)).items():
+                path = f"{out_root.rstrip('/')}/{name}"
+                written = sinks.write_snapshot(df, path, "undated" if year is None else str(year)).count()
+                results[year, name] = (year, name, n, written, spark.read.schema(df.schema).parquet(path).count())
+    finally:
+        pending.unpersist()
+    return spark.createDataFrame(list(results.values()), "run_year int, dataset string, requests bigint, "
+                                                         "rows_written bigint, table_rows bigint")
+
+
+def coverage_report(t: Tables, out_root: str) -> DataFrame:
+    """Write each pending request's coverage, uncovered lines, contracts and support cases; count them.
+
+    The four extracts under ``out_root`` replace those of an earlier run. Counts and the
+    totals of the uncovered lines' prices come from the extracts, so they always agree.
+    A request without rows has zero counts and null totals.
+    """
+    rs = request_set(t)
+    uncovered = t.assets.filter(F.coalesce(is_not_covered(F.col("coverage")), F.lit(False)))
+    extracts = {
+        "coverage": (accounts.attach_request(t.assets, rs.pending_bridge), schemas.ASSETS),
+        "uncovered": (accounts.attach_request(uncovered, rs.pending_bridge), schemas.ASSETS),
+        "contracts": (accounts.attach_request(t.contracts, rs.pending_bridge), schemas.CONTRACTS),
+        "support_cases": (accounts.attach_request_cases(t.support_cases, rs.pending_bridge), schemas.SUPPORT_CASES),
+    }
+    report = rs.pending.select("request_id")
+    for (name, (df, columns)), count in zip(extracts.items(), COVERAGE_COUNTS, strict=True):
+        written = sinks.write_extract(df, f"{out_root.rstrip('/')}/{name}",
+                                      f"request_id bigint, report_key bigint, {columns}")
+        figures = [F.count(F.lit(1)).alias(count)]
+        if name == "uncovered":
+            figures += [F.sum("sntc_pricing").cast("decimal(38,2)").alias("sntc_total"),
+                        F.sum("sspt_pricing").cast("decimal(38,2)").alias("sspt_total")]
+        report = report.join(written.groupBy("request_id").agg(*figures), "request_id", "left")
+    return report.select("request_id", report_key(F.col("request_id")).alias("report_key"),
+                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in COVERAGE_COUNTS],
+                         "sntc_total", "sspt_total")
+
+
 def opportunity_report(t: Tables, as_of: dt.datetime | str = dates.DEFAULT_AS_OF) -> DataFrame:
     """Base, upgrade and premium opportunity with the QA totals, one row per request."""
     rs = request_set(t)
@@ -153,7 +212,7 @@ def run_reports(spark: SparkSession, root: str, out_root: str, run_date: dt.date
     run replaces its partitions. Returns one row per pending request with its
     tier, headline figures, QA result and settlement status.
     """
-    validate_sources(spark, root, list(schemas.TABLES))
+    validate_sources(spark, root, [name for name in schemas.TABLES if name != "contracts"])
     t = Tables(spark, root)
     rs = request_set(t).cached()
     # Summed once: QA, tiers and attributes all start from the figures per account.

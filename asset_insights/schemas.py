@@ -118,12 +118,19 @@ CONTRACT_TYPES = (
 PRODUCT_BANDING = "product_family string, adjusted_category string"
 SSPT_ELIGIBILITY = "product_sku string, eligible string"
 
+CONTRACTS = (
+    "contract_key bigint, contract_number string, account_id string, id_type string, "
+    "customer_name string, architecture string, contract_type string, contract_status string, "
+    "start_date date, end_date date, current_sspt_flag string, success_track_yorn string"
+)
+
 TABLES: dict[str, str] = {
     "requests": REQUESTS,
     "acknowledgements": ACKNOWLEDGEMENTS,
     "intake_columns": INTAKE_COLUMNS,
     "intake_rows": INTAKE_ROWS,
     "assets": ASSETS,
+    "contracts": CONTRACTS,
     "support_cases": SUPPORT_CASES,
     "telemetry": TELEMETRY,
     "adoption": ADOPTION,

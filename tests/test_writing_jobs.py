@@ -147,3 +147,48 @@ def test_enriched_assets_keep_every_line(spark, sf001):
     assert rich.columns == t.assets.columns and rich.count() == t.assets.count()
     with pytest.raises(ValueError, match="repeats"):
         enrichment.enrich_assets(t.assets, t.contract_types.union(t.contract_types), t.sspt_eligibility, t.product_banding, t.price_list)
+
+
+def test_backfill_adds_up_to_one_publication_of_everything(spark, scratch, sf001):
+    rows = [r.asDict() for r in jobs.backfill_reports(spark, sf001, f"{scratch}/backfill").collect()]
+    published = {r.dataset: r.rows_written for r in jobs.publish_reports(spark, sf001).collect()}
+    years = sorted({r["run_year"] for r in rows})
+    assert len(years) > 1 and len(rows) == len(years) * len(published)
+    for name, total in published.items():
+        so_far = 0
+        for row in sorted((r for r in rows if r["dataset"] == name), key=lambda r: r["run_year"]):
+            so_far += row["rows_written"]
+            assert row["table_rows"] == so_far
+        assert so_far == total
+    pending = reports.request_set(Tables(spark, sf001)).pending.count()
+    assert sum(r["requests"] for r in rows if r["dataset"] == "assets") == pending
+
+
+def test_coverage_report_counts_what_it_extracts(spark, scratch, sf001):
+    t = Tables(spark, sf001)
+    found = {r.request_id: r for r in jobs.coverage_report(spark, sf001, f"{scratch}/coverage").collect()}
+    rs = reports.request_set(t)
+    named = {(r.request_id, r.id_type, r.account_id) for r in rs.pending_bridge.collect()}
+    lines = [tuple(r) for r in t.assets.select("id_type", "account_id", "coverage", "sntc_pricing").collect()]
+    contracts = [tuple(r) for r in t.contracts.select("id_type", "account_id").collect()]
+    assert set(found) == {r.request_id for r in rs.pending.collect()}
+    for request, row in found.items():
+        mine = {key[1:] for key in named if key[0] == request}
+        own = [line for line in lines if line[:2] in mine]
+        bare = [line for line in own if (line[2] or "").strip().upper() == "NOT COVERED"]
+        prices = [line[3] for line in bare if line[3] is not None]
+        assert (row.report_key, row.coverage_lines, row.uncovered_lines, row.contract_rows, row.sntc_total) == (
+            4 * request, len(own), len(bare), sum(c in mine for c in contracts), sum(prices) if prices else None)
+    cases = spark.read.parquet(f"{scratch}/coverage/support_cases").groupBy("request_id").count().collect()
+    assert {r.request_id: r["count"] for r in cases} == {k: r.case_rows for k, r in found.items() if r.case_rows}
+
+
+def test_coverage_extracts_are_replaced_by_empty_ones(spark, scratch, sf001):
+    t = Tables(spark, sf001)
+    assert reports.coverage_report(t, f"{scratch}/coverage").count() > 0
+    for name in ("assets", "contracts", "support_cases"):
+        t[name].write.parquet(f"{scratch}/{name}.parquet")
+    t.requests.withColumn("status", F.lit("Closed")).write.parquet(f"{scratch}/requests.parquet")
+    assert reports.coverage_report(Tables(spark, scratch), f"{scratch}/coverage").isEmpty()
+    for name in ("coverage", "uncovered", "contracts", "support_cases"):
+        assert spark.read.parquet(f"{scratch}/coverage/{name}").isEmpty()
