@@ -124,10 +124,12 @@ def backfill_reports(spark: SparkSession, t: Tables, out_root: str) -> DataFrame
         counts = pending.groupBy("run_year").count().orderBy(F.col("run_year").asc_nulls_first()).collect()
         for year, n in [*counts, *counts[-1:]]:
             due = pending.filter(F.col("run_year").eqNullSafe(F.lit(year).cast("int")))
-            for name, df in tag_datasets(t, requests.request_accounts(due)).items():
+            bridge = requests.request_accounts(due).cache()
+            for name, df in tag_datasets(t, bridge).items():
                 path = f"{out_root.rstrip('/')}/{name}"
                 written = sinks.write_snapshot(df, path, "undated" if year is None else str(year)).count()
                 results[year, name] = (year, name, n, written, spark.read.schema(df.schema).parquet(path).count())
+            bridge.unpersist()
     finally:
         pending.unpersist()
     return spark.createDataFrame(list(results.values()), "run_year int, dataset string, requests bigint, "
