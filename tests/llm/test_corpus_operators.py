@@ -272,6 +272,25 @@ def test_forest_tells_made_up_secrets_from_digests(spark):
     assert {(r.doc_id, r.is_secret) for r in secrets.judged(found, model).collect()} == {(1, True), (2, False)}
 
 
+def test_secret_candidates_leave_their_names_outside(spark):
+    """The credentials here are made up for the test."""
+    key = "Zx81kQpL02mNv7TbRw45"
+    texts = {
+        f"api_key={key} x": [("api_key=", key)],
+        f"/a?token={key}&user=bob": [("/a?token=", key)],
+        f"{key}==, {key}": [("", key + "=="), (f"{key}==, ", key)],
+        "set password=Blue.42!x now": [("set password=", "Blue.42!x")],
+        '{"password": "p@ss, w$rd"}': [('{"password": "', "p@ss, w$rd")],
+        "DATABASE_PASSWORD=hunter2!": [("DATABASE_PASSWORD=", "hunter2!")],
+        "author: somebody": [], 'secret="" x': [],
+    }
+    frame = spark.createDataFrame([(text, "src") for text in texts], "text string, path string").withColumn("id", F.col("text"))
+    found = {text: [] for text in texts}
+    for row in secrets.candidates(frame, "text", "path", "id").collect():
+        found[row.id].append((row.before, row.candidate))
+    assert found == texts
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     bench = spark.createDataFrame([], "item_id long, text string")
     levels = {"language": F.col("lang")}
