@@ -7,24 +7,26 @@ asking what a rule alone rejects, reads bits and no texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from asset_insights.llm.insults import WORDS
 from asset_insights.llm.words import PLAIN, as_bytes
 
-#: Words of insults, lower-cased.
-ABUSIVE = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_lower", "n_abusive")
 
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUED = bytes(range(0x80, 0xC0))
 _NOT_UPPER = bytes(c for c in range(256) if not 65 <= c <= 90)
 _NOT_LOWER = bytes(c for c in range(256) if not 97 <= c <= 122)
+#: Quotes, dashes, blanks and other signs beyond ASCII that can touch a word.
+_WIDE_SIGNS = re.compile(rb"\xe2\x80[\x80-\xbf]|\xc2[\xa0-\xbf]")
 
 
 class Rule(NamedTuple):
@@ -42,13 +44,17 @@ RULES = (
     Rule(3, "symbols", lambda: 10 * F.col("n_symbols") > F.col("n_words")),
     Rule(4, "repeated_lines", lambda: 2 * F.col("n_dup_lines") > F.col("n_lines")),
     Rule(5, "shouting", lambda: F.col("n_upper") > F.col("n_lower")),
-    Rule(6, "abusive", lambda: F.col("n_abusive") >= 2),
+    # Two insults in a text of any length. Only ledgers written earlier have this bit.
+    Rule(6, "two_insults", lambda: F.lit(False)),
+    # One word in 200, and not just a single one: long texts can quote an insult or two.
+    Rule(7, "abusive", lambda: (F.col("n_abusive") >= 2) & (200 * F.col("n_abusive") >= F.col("n_words"))),
 )
 
 #: The rules of each policy version.
 POLICIES = {
     1: ("too_short", "repeats_itself"),
-    2: ("too_short", "repeats_itself", "word_length", "symbols", "repeated_lines", "shouting", "abusive"),
+    2: ("too_short", "repeats_itself", "word_length", "symbols", "repeated_lines", "shouting", "two_insults"),
+    3: ("too_short", "repeats_itself", "word_length", "symbols", "repeated_lines", "shouting", "abusive"),
 }
 LATEST = max(POLICIES)
 
@@ -67,6 +73,13 @@ def _repeat_words(words: list[bytes]) -> int:
     return sum(covered)
 
 
+def _spellings(words: Iterable[str]) -> frozenset[bytes]:
+    """Words as they stand in a text whose ASCII letters are lower-cased, with accents of either case and form."""
+    return frozenset(
+        unicodedata.normalize(form, case(word)).encode().translate(PLAIN)
+        for word in words for case in (str.lower, str.capitalize, str.upper) for form in ("NFC", "NFD"))
+
+
 def _measure(text: bytes, abusive: frozenset[bytes]) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -74,17 +87,17 @@ def _measure(text: bytes, abusive: frozenset[bytes]) -> tuple[int, ...]:
         len(words), len(b"".join(words).translate(None, _CONTINUED)), len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines), len(lines) - len(set(lines)), _repeat_words(words),
         len(text.translate(None, _NOT_UPPER)), len(text.translate(None, _NOT_LOWER)),
-        sum(map(abusive.__contains__, text.translate(PLAIN).split())),
+        sum(map(abusive.__contains__, (text if text.isascii() else _WIDE_SIGNS.sub(b" ", text)).translate(PLAIN).split())),
     )
 
 
-def measured(text: str | Column, abusive: tuple[str, ...] = ABUSIVE) -> Column:
+def measured(text: str | Column, abusive: tuple[str, ...] = WORDS) -> Column:
     """All ``MEASURES`` of a text in one pass over it; a null text counts as empty.
 
     Words stand between ASCII white space. Lengths are in code points. A repeated line has a
     word and equals an earlier line of the text.
     """
-    known = frozenset(word.encode() for word in abusive)
+    known = _spellings(abusive)
 
     @F.arrow_udf(f"struct<{', '.join(f'{name}: long' for name in MEASURES)}>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

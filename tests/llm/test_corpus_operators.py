@@ -199,6 +199,15 @@ def test_quality_rules_catch_made_up_junk(spark):
         assert row.failures == (quality.mask((row.doc_id,)) if row.doc_id else 0)
 
 
+def test_insults_count_in_each_language_and_by_share(spark):
+    """The texts are made up for the test."""
+    clean = " ".join(f"word{i}" for i in range(60))
+    abusive = ["You asshole, you dumbass!", "Du Arschloch, du DÄMLICHER Trottel", "«\u00a0Connard\u00a0», espèce d\u2019enculé", "¡Gilipollas! ¡IMBÉCIL!"]
+    long = " ".join(f"word{i}" for i in range(20_000)) + " trash and more trash"
+    frame = spark.createDataFrame([(text, f"{clean} {text}") for text in abusive] + [("", long)], "doc_id string, text string")
+    assert {r.doc_id: r.failures for r in quality.ledger(frame).collect()} == {"": 0} | dict.fromkeys(abusive, quality.mask(("abusive",)))
+
+
 def test_license_phrases_and_statements(spark, docs, rows):
     phrases = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
     expected = []
