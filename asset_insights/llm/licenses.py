@@ -4,7 +4,8 @@ Each pair of neighbouring words of a text is hashed and joined to the places whe
 stands in a template. A match votes for a diagonal: the place where the template would
 begin. A template that stands in the text whole gets all its votes on one diagonal; words put
 in or left out spread them over neighbouring ones, which are merged. Votes are checked
-against the words themselves, so that equal hashes of other words don't count.
+against the words themselves, so that equal hashes of other words don't count. A merged place
+may lack some of a statement's words, but none that tell its license from a similar one.
 """
 
 from __future__ import annotations
@@ -22,11 +23,16 @@ from asset_insights.llm.words import PLAIN, as_bytes, mixed, pieces, plain_words
 
 
 class Template(NamedTuple):
-    """Words that name a license. An ``exact`` one counts only where all its words stand together."""
+    """Words that name a license.
+
+    An ``exact`` one counts only where all its words stand together. Of others, a share of the
+    word pairs is enough if the phrases in ``needs``, which are parts of the text, stand there unchanged.
+    """
 
     label: str
     text: str
     exact: bool = False
+    needs: tuple[str, ...] = ()
 
 
 PHRASES = (
@@ -36,25 +42,52 @@ PHRASES = (
     Template("mit", "mit license", True),
 )
 
-#: Statements and first sentences of common licenses.
+
+
+def _gpl(label: str, version: str) -> tuple[Template, ...]:
+    """The ways in which texts name a version of the GNU General Public License."""
+    needs = ("GNU General Public License", f"version {version}")
+    notice = "GNU General Public License as published by the Free Software Foundation"
+    return (
+        Template(label, f"GNU General Public License, version {version}", needs=needs),
+        Template(label, f"GNU General Public License (GPL), version {version}", needs=needs),
+        Template(label, f"GNU General Public License v{version}", needs=(f"GNU General Public License v{version}",)),
+        Template(label, f"{notice}, either version {version} of the License, or (at your option) any later version", needs=needs),
+        Template(label, f"{notice}; version {version} of the License", needs=needs),
+        Template(label, f"version {version} of the GNU General Public License", needs=(f"version {version}", "GNU General Public License")),
+    )
+
+
+def _creative_commons(label: str, short: str, long: str) -> tuple[Template, ...]:
+    """A Creative Commons license by its short and its long name; the terms and the version have to be its own."""
+    return (
+        Template(label, f"Licensed under CC {short} 4.0", needs=(f"CC {short} 4.0",)),
+        Template(label, f"Licensed under a Creative Commons {long} 4.0 International License", needs=(f"{long} 4.0",)),
+    )
+
+
+#: Statements, usual notices and first sentences of common licenses.
 STATEMENTS = (
-    Template("gpl-3.0", "GNU General Public License, version 3"),
-    Template("gpl-2.0", "GNU General Public License, version 2"),
-    Template("lgpl", "GNU Lesser General Public License"),
-    Template("agpl", "GNU Affero General Public License"),
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    Template("cc-by-4.0", "Licensed under CC BY 4.0"),
-    Template("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    Template("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
+    *_gpl("gpl-3.0", "3"),
+    *_gpl("gpl-2.0", "2"),
+    Template("lgpl", "GNU Lesser General Public License", needs=("Lesser General Public License",)),
+    Template("agpl", "GNU Affero General Public License", needs=("Affero General Public License",)),
+    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", needs=("Apache License", "Version 2.0")),
+    Template("apache-2.0", "Apache License 2.0", needs=("Apache License 2.0",)),
+    Template("apache-2.0", "Apache License v2.0", needs=("Apache License v2.0",)),
+    *_creative_commons("cc-by-4.0", "BY", "Attribution"),
+    *_creative_commons("cc-by-nc-4.0", "BY-NC", "Attribution-NonCommercial"),
+    *_creative_commons("cc-by-sa-4.0", "BY-SA", "Attribution-ShareAlike"),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+             needs=("Mozilla Public License", "v. 2.0")),
 )
 
 #: Diagonals this many words apart belong to one place.
 DRIFT = 2
-#: Share of a template's word pairs that a place needs. Short statements differ in one word, so it is high.
-LEAST_SHARE = 0.9
+#: Share of a template's word pairs that a place needs besides the phrases that have to stand there.
+LEAST_SHARE = 0.6
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 _LAST = 1  # the hash that ends each text
 
@@ -103,23 +136,40 @@ def _template_pairs(spark: SparkSession, templates: tuple[Template, ...]) -> Dat
     return spark.createDataFrame(rows, "pair long, template int, place int, first binary, second binary")
 
 
-def _places(votes: list[tuple[int, int, int]], templates: tuple[Template, ...], drift: int, least: float) -> list[tuple[int, int, float]]:
-    """(template, first word, share of votes) for each place that has enough of them."""
+def _asked(template: Template) -> tuple[int, set[int]]:
+    """The number of word pairs in a template, and the places of those that may not be missing."""
+    words = plain_words(template.text.encode())
+    if template.exact:
+        return len(words) - 1, set(range(len(words) - 1))
+    needed = set()
+    for phrase in template.needs:
+        part = plain_words(phrase.encode())
+        first = next(i for i in range(len(words)) if words[i : i + len(part)] == part)
+        needed |= set(range(first, first + len(part) - 1))
+    return len(words) - 1, needed
+
+
+def _places(votes: list[tuple[int, int, list[int]]], templates: tuple[Template, ...], asked: list[tuple[int, set[int]]],
+            drift: int, least: float) -> list[tuple[int, int, float]]:
+    """(template, first word, share of its word pairs) for each place that has enough of them.
+
+    A vote is a template, a diagonal, and the places of the template's pairs that stand on it.
+    """
     found, by_template = [], defaultdict(list)
-    for template, diagonal, n in votes:
-        by_template[template].append((diagonal, n))
+    for template, diagonal, pairs in votes:
+        by_template[template].append((diagonal, pairs))
     for template, diagonals in by_template.items():
-        needed = len(plain_words(templates[template].text.encode())) - 1
-        groups: list[list[int]] = []
-        for diagonal, n in sorted(diagonals):
+        size, needed = asked[template]
+        groups: list[tuple[int, int, set[int]]] = []
+        for diagonal, pairs in sorted(diagonals):
             if groups and not templates[template].exact and diagonal - groups[-1][1] <= drift:
-                groups[-1][1:] = [diagonal, groups[-1][2] + n]
+                first, _, seen = groups.pop()
+                groups.append((first, diagonal, seen | set(pairs)))
             else:
-                groups.append([diagonal, diagonal, n])
-        for first, _, n in groups:
-            share = min(1.0, n / needed)
-            if share >= (1 if templates[template].exact else least):
-                found.append((template, max(first, 0), share))
+                groups.append((diagonal, diagonal, set(pairs)))
+        for first, _, seen in groups:
+            if needed <= seen and len(seen) >= least * size:
+                found.append((template, max(first, 0), len(seen) / size))
     return found
 
 
@@ -135,6 +185,7 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     empty one. Repeated rows stay.
     """
     templates = (*phrases, *statements)
+    asked = [_asked(template) for template in templates]
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), as_bytes(text_column).alias("text"))
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = texts.mapInArrow(_word_pairs, f"id {id_type}, text_hash long, pair long, at int, word binary, next binary")
@@ -145,14 +196,14 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         rows.join(F.broadcast(_template_pairs(docs.sparkSession, templates)), "pair")
         .where((F.col("template") < 0) | same)
         .groupBy("id", "text_hash", "template", F.when(F.col("template") < 0, F.col("at")).otherwise(F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.collect_set("place").alias("pairs"))
     )
 
     @F.arrow_udf("struct<n_base: long, first_word: long, last_word: long, base_labels: string, labels: string, score: double>")
-    def judge(batch: pa.Array, copies: pa.Array) -> pa.Array:
+    def judge(batch: pa.Array) -> pa.Array:
         out = []
-        for votes, n in zip(batch.to_pylist(), copies.to_pylist(), strict=True):
-            found = _places([(v["template"], v["diagonal"], v["n"] // n) for v in votes if v], templates, drift, least_share) if votes else []
+        for votes in batch.to_pylist():
+            found = _places([(v["template"], v["diagonal"], v["pairs"]) for v in votes if v], templates, asked, drift, least_share) if votes else []
             base = [(t, first) for t, first, _ in found if templates[t].exact]
             out.append({
                 "n_base": len(base), "first_word": min((f for _, f in base), default=None), "last_word": max((f for _, f in base), default=None),
@@ -165,8 +216,8 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     texts = votes.groupBy("id", "text_hash").agg(
         F.max(F.when(last, F.col("diagonal"))).cast("long").alias("n_words"),
         F.max(F.when(last, F.col("n"))).alias("copies"),
-        F.collect_list(F.when(~last, F.struct("template", "diagonal", "n"))).alias("votes"))
-    judged = texts.withColumn("j", judge("votes", "copies"))
+        F.collect_list(F.when(~last, F.struct("template", "diagonal", "pairs"))).alias("votes"))
+    judged = texts.withColumn("j", judge("votes"))
     return judged.select(F.col("id").alias(id_column), "n_words", "j.*", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy")).drop("copy")
 
 
