@@ -31,6 +31,9 @@ ARC_FIELDS = {
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_id string, url string, ip string, date string, digest string, payload_bytes long, head binary, payload binary"
 RECORD_END = "\r\n\r\n"
+#: A revisit has no payload; this field of its record header says how long the payload was.
+PAYLOAD_LENGTH = "WARC-Payload-Length"
+_HTTP_END = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES = 4 << 20
 
 
@@ -56,14 +59,26 @@ def arc_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             yield dict(zip(names, fields, strict=True)), content
 
 
+def http_parts(content: bytes) -> tuple[bytes, bytes]:
+    """HTTP headers with the blank line that ends them, and the payload; old servers end lines with a bare line feed.
+
+    Content that is no HTTP response is all payload.
+    """
+    if not content.startswith(b"HTTP/"):
+        return b"", content
+    end = _HTTP_END.search(content)
+    cut = end.end() if end else len(content)
+    return content[:cut], content[cut:]
+
+
 def _converted(fields: dict[str, str], content: bytes) -> tuple:
     """An ARC record as WARC fields; HTTP headers stay apart from the payload."""
-    head, blank, payload = content.partition(b"\r\n\r\n") if content.startswith(b"HTTP/") else (b"", b"", content)
+    head, payload = http_parts(content)
     digest, date = sha1_base32(payload), fields["Archive-date"]
     stamp = f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z"
-    seen = hashlib.sha1(b"\n".join([fields["URL"].encode(), date.encode(), head, digest.encode()])).digest()
+    seen = hashlib.sha1(b"\n".join([fields["URL"].encode(), date.encode(), head.rstrip(b"\r\n"), digest.encode()])).digest()
     return (f"<urn:uuid:{uuid.UUID(bytes=seen[:16], version=5)}>", fields["URL"], fields["IP-address"], stamp, digest,
-            len(payload), head + blank, payload)
+            len(payload), head, payload)
 
 
 def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size: Callable[[tuple], int]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +135,8 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000)
         F.lit("WARC/1.1"), line("WARC-Type", F.when(revisit, "revisit").otherwise(F.when(http, "response").otherwise("resource"))),
         line("WARC-Record-ID", F.col("record_id")), line("WARC-Date", F.col("date")), line("WARC-Target-URI", F.col("url")),
         line("WARC-IP-Address", F.col("ip")), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-        F.when(revisit, F.concat(line("WARC-Profile", F.lit(REVISIT_PROFILE)), line("WARC-Refers-To", F.col("refers_to")))).otherwise(""),
+        F.when(revisit, F.concat(line("WARC-Profile", F.lit(REVISIT_PROFILE)), line("WARC-Refers-To", F.col("refers_to")),
+                                line(PAYLOAD_LENGTH, F.col("payload_bytes")))).otherwise(""),
         line("Content-Type", F.when(http, "application/http; msgtype=response").otherwise("application/octet-stream")),
         line("Content-Length", F.octet_length(block)), F.lit(RECORD_END))
     record = F.concat(header.cast("binary"), block).cast("string").alias("value")
@@ -146,7 +162,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the gzip-compressed WARC files in a folder.
 
     ``digest`` and ``payload_bytes`` are computed from a response's payload; a revisit has
-    them from its headers. ``head`` holds the HTTP headers.
+    them from its record header, and a null ``payload_bytes`` where that does not tell the length.
+    ``head`` holds the HTTP headers.
     """
     schema = pa.schema([*[(n, pa.string()) for n in ("record_id", "record_type", "url", "date", "digest", "refers_to")],
                         ("payload_bytes", pa.int64()), ("head", pa.string()), ("payload", pa.binary())])
@@ -154,13 +171,14 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     def rows(content: bytes) -> Iterator[tuple]:
         with gzip.open(io.BytesIO(content)) as stream:
             for fields, block in warc_records(stream):
-                head, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+                head, payload = http_parts(block)
                 kind, size, digest = fields["warc-type"], len(payload), sha1_base32(payload)
                 if kind == "revisit":
                     digest = fields["warc-payload-digest"].removeprefix("sha1:")
-                    size = int(re.search(rb"(?im)^content-length:\s*(\d+)", head)[1])
+                    length = fields.get(PAYLOAD_LENGTH.lower())
+                    size = None if length is None else int(length)
                 yield (fields["warc-record-id"], kind, fields["warc-target-uri"], fields["warc-date"], digest,
-                       fields.get("warc-refers-to"), size, head.decode("utf-8", "replace"), payload)
+                       fields.get("warc-refers-to"), size, head.rstrip(b"\r\n").decode("utf-8", "replace"), payload)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (row for batch in batches for content in batch[0] for row in rows(content.as_py()))

@@ -38,3 +38,29 @@ def test_small_payloads_can_stay_responses(spark):
     table = spark.createDataFrame([(arc(b"1", (b"http://a/1", b"x"), (b"http://a/2", b"x")),)], "content binary")
     records = archives.converted(table)
     assert archives.repeated_payloads(records, F.col("url"), least_bytes=2).isEmpty()
+
+
+def test_responses_without_a_true_content_length(spark, scratch):
+    """Chunked, cut short, with bare line feeds, and not HTTP at all; each comes twice."""
+    contents = {
+        "chunked": (b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n", b"4\r\nbody\r\n0\r\n\r\n"),
+        "short": (b"HTTP/1.1 200 OK\r\nContent-Length: 5000\r\n\r\n", b"cut off"),
+        "feeds": (b"HTTP/1.0 200 OK\nServer: old\n\n", b"one page\r\n\r\nof two parts"),
+        "others": (b"HTTP/1.0 200 OK\nServer: old\n\n", b"another page"),
+        "dns": (b"", b"20240102030405\na.example. 300 IN A 192.0.2.1\n"),
+    }
+    archive = arc(b"1")
+    for name, (head, payload) in contents.items():
+        for copy in (b"1", b"2"):
+            content = head + payload
+            archive += b"x://%s/%s 192.0.2.1 20240102030405 text/html %d\n%s\n" % (name.encode(), copy, len(content), content)
+    records = archives.converted(spark.createDataFrame([(archive,)], "content binary"))
+    repeated = archives.repeated_payloads(records, F.col("url"))
+    archives.write_warc(archives.with_revisits(records, repeated), f"{scratch}/warc")
+    found = {r.url: (r.record_type, r.payload_bytes, r.digest) for r in archives.read_warc(spark, f"{scratch}/warc").collect()}
+    expected = {}
+    for name, (head, payload) in contents.items():
+        size_and_digest = (len(payload), archives.sha1_base32(payload))
+        expected[f"x://{name}/1"] = ("revisit", *size_and_digest)
+        expected[f"x://{name}/2"] = ("response" if head else "resource", *size_and_digest)
+    assert found == expected
