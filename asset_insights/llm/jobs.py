@@ -6,10 +6,16 @@ a document but those named are left aside; null texts count as empty.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asset_insights.llm import contamination, interpolation, licenses, mixing, quality, sharding, simhash, substrings
+from asset_insights.llm import (contamination, interpolation, licenses, mixing, quality, resampling, sharding, simhash, substrings,
+                                token_records, vector_codes)
+from asset_insights.llm.storage import stored
+from asset_insights.session import run_folder
 
 #: Sources crawled from the open web; all others are curated collections.
 CRAWLED = ("src0",)
@@ -82,3 +88,31 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without passages that an earlier one has."""
     cut = substrings.without_repeats(table(spark, tables, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def tokenized_documents(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum in token records that are written and read back.
+
+    ``tokenizer_file`` defaults to the byte-level vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    folder = run_folder(spark, "token_records")
+    token_records.write_records(table(spark, tables, "documents"), folder,
+                                tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    read = token_records.read_records(token_records.read_index(spark, folder), folder)
+    return read.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def vector_code_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The code of every usable embedding, its error and that of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compressed(table(spark, tables, "embeddings"))
+    codes = stored(codes, "codes")
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, codes["label"].eqNullSafe(labels["of"])).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def target_draw(spark: SparkSession, tables: str) -> DataFrame:
+    """The tenth of all documents that a draw by likeness to the benchmark picks, with every document's score."""
+    scores = resampling.scored(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+    return resampling.ranked(scores).select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
