@@ -26,6 +26,8 @@ from asset_insights.llm.words import as_bytes, mixed, split_texts
 
 SLICE_BYTES = 4 << 20
 BUCKET_BYTES = 4 << 20
+#: Tokens whose estimates are computed at a time; each takes about a hundred bytes.
+PIECE_TOKENS = 1 << 18
 #: Estimates are rounded to 1 / STEPS of a bit before the weights are learned.
 STEPS = 8
 ROUNDS = 200
@@ -61,11 +63,20 @@ def _flat(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pa.compute.list_flatten(column).to_numpy(zero_copy_only=False), np.append(0, np.cumsum(sizes)).astype(np.int64)
 
 
-def _contexts(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """How often the word before each token was seen; a text begins after an end."""
-    before = np.roll(words, 1)
-    before[first[:-1]] = words[first[1:] - 1]
-    return before
+def _token_pieces(words: pa.Array, pairs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(text, word, pair, context) of every token, at most ``PIECE_TOKENS`` at a time, whatever the texts' lengths.
+
+    ``context`` is how often the word before was seen; a text begins after an end.
+    """
+    word, first = _flat(words)
+    pair = _flat(pairs)[0]
+    for a in range(0, len(word), PIECE_TOKENS):
+        at = np.arange(a, min(a + PIECE_TOKENS, len(word)))
+        text = np.searchsorted(first, at, side="right") - 1
+        context = word[at - 1]
+        begins = np.flatnonzero(first[text] == at)
+        context[begins] = word[first[text[begins] + 1] - 1]
+        yield text, word[a : a + len(at)], pair[a : a + len(at)], context
 
 
 def token_counts(docs: DataFrame, id_column: str, text_column: str, training: Column,
@@ -145,18 +156,15 @@ def learn_weights(counted: DataFrame, tokens: int, words: int, rounds: int = ROU
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, first = _flat(batch["words"])
-            if not len(word):
-                continue
-            pair, context = _flat(batch["pairs"])[0], _contexts(word, first)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                estimates = np.stack(((pair - 1) / np.maximum(context - 1, 1), (word - 1) / max(tokens - 1, 1)))
-                rounded = np.where(estimates > 0, np.round(np.log2(estimates / even) * STEPS), _NEVER).astype(np.int64)
-            # The class and both estimates in one number.
-            cell = (_bit_length(context - 1) * _SPAN + rounded[0] - _NEVER) * _SPAN + rounded[1] - _NEVER
-            cells, n = np.unique(cell, return_counts=True)
-            yield pa.RecordBatch.from_pydict({
-                "class": cells // _SPAN**2, "pair": cells // _SPAN % _SPAN + _NEVER, "word": cells % _SPAN + _NEVER, "n": n})
+            for _, word, pair, context in _token_pieces(batch["words"], batch["pairs"]):
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    estimates = np.stack(((pair - 1) / np.maximum(context - 1, 1), (word - 1) / max(tokens - 1, 1)))
+                    rounded = np.where(estimates > 0, np.round(np.log2(estimates / even) * STEPS), _NEVER).astype(np.int64)
+                # The class and both estimates in one number.
+                cell = (_bit_length(context - 1) * _SPAN + rounded[0] - _NEVER) * _SPAN + rounded[1] - _NEVER
+                cells, n = np.unique(cell, return_counts=True)
+                yield pa.RecordBatch.from_pydict({
+                    "class": cells // _SPAN**2, "pair": cells // _SPAN % _SPAN + _NEVER, "word": cells % _SPAN + _NEVER, "n": n})
 
     cells = (
         counted.where("training").select("words", "pairs").mapInArrow(gather, "class long, pair long, word long, n long")
@@ -191,20 +199,17 @@ def scores(docs: DataFrame, training: Column, id_column: str = "doc_id", text_co
 
     @F.arrow_udf("struct<n_tokens: long, n_known: long, base_score: double, score: double>")
     def score(words: pa.Array, pairs: pa.Array) -> pa.Array:
-        word, first = _flat(words)
-        pair = _flat(pairs)[0]
-        if not len(word):
-            return pa.array([], kept)
-        context = _contexts(word, first)
-        # Without its own pair a context is unseen: only the other estimates count.
-        mix = weights[_bit_length(context)]
-        chance = mix[:, 0] * pair / np.maximum(context, 1) + mix[:, 1] * word / max(tokens, 1) + mix[:, 2] / (known + 1)
-        starts = first[:-1]
-        base = np.log10((word + 1) / (tokens + known + 1))
+        sizes = pa.compute.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        seen, base_sum, log_sum = np.zeros((3, len(sizes)))
+        for text, word, pair, context in _token_pieces(words, pairs):
+            # Without its own pair a context is unseen: only the other estimates count.
+            mix = weights[_bit_length(context)]
+            chance = mix[:, 0] * pair / np.maximum(context, 1) + mix[:, 1] * word / max(tokens, 1) + mix[:, 2] / (known + 1)
+            low, high = text[0], text[-1] + 1
+            for sums, values in ((seen, word > 0), (base_sum, np.log10((word + 1) / (tokens + known + 1))), (log_sum, np.log10(chance))):
+                sums[low:high] += np.bincount(text - low, values, high - low)
         return pa.StructArray.from_arrays(
-            [pa.array(np.diff(first)), pa.array(np.add.reduceat((word > 0).astype(np.int64), starts)),
-             pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(np.log10(chance), starts))],
-            fields=list(kept))
+            [pa.array(sizes), pa.array(seen.astype(np.int64)), pa.array(base_sum), pa.array(log_sum)], fields=list(kept))
 
     kept = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
     return counted.select("id", "training", score("words", "pairs").alias("s")).select(

@@ -16,6 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from asset_insights.llm.storage import stored
+from asset_insights.session import run_folder
+
 _SECRET_NAME = (
     "(?i:token|secret|passw(?:or)?d|passwort|kennwort|passphrase|contrase(?:ñ|n)a|mot[ _-]de[ _-]passe|pwd"
     "|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth(?!or(?:[^i]|$)))[A-Za-z0-9_-]{0,20}")
@@ -35,7 +38,7 @@ CANDIDATE = f"{_GIVEN}{_VALUE}|{_KEY}"
 _BEFORE_VALUE = rf"^{_GIVEN}\\?[\"']?(?=[^\s\"'=])"
 #: Characters beside a candidate that are looked at.
 NEAR = 40
-#: Labelled findings the forest learns from, at most.
+#: Labelled findings the forest learns from, about, where there are more.
 MOST_LABELLED = 20_000
 
 #: Parts of names and words that random keys don't contain.
@@ -106,19 +109,30 @@ def with_features(findings: DataFrame) -> DataFrame:
         _share(F.regexp_count(value, F.lit("[^A-Za-z0-9]")), size).alias("signs"))
 
 
-def trained(labelled: DataFrame, most: int = MOST_LABELLED, trees: int = 40, depth: int = 6, seed: int = 7) -> PipelineModel:
+def trained(labelled: DataFrame, most: int = MOST_LABELLED, trees: int = 40, depth: int = 6, seed: int = 7) -> PipelineModel | None:
     """A forest from labelled findings: candidate, before, after, path and ``is_secret`` (null ones are left out).
 
-    At most ``most`` findings are used, chosen by a hash.
+    Of more than ``most`` findings about so many are used, chosen by a hash. Without any there
+    is no forest. The forest is written to the shared folder and read back, so it has no ties to the
+    session that trained it.
     """
-    chosen = labelled.where("is_secret is not null").orderBy(F.xxhash64("candidate", "before", "after", F.lit(seed))).limit(most)
-    rows = with_features(chosen).select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
+    columns = ("candidate", "before", "after", "path", "is_secret")
+    known = stored(labelled.where("is_secret is not null").select(*columns), "findings")
+    count = known.count()
+    if not count:
+        return None
+    share = F.pmod(F.xxhash64("candidate", "before", "after", F.lit(seed)), F.lit(max(count, most)))
+    rows = with_features(known.where(share < most)).select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(rows)
+    folder = run_folder(labelled.sparkSession, "secret_forest")
+    Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(rows).save(folder)
+    return PipelineModel.load(folder)
 
 
-def judged(findings: DataFrame, model: PipelineModel, least: float = 0.5) -> DataFrame:
-    """``findings`` with the forest's ``probability`` and ``is_secret``."""
+def judged(findings: DataFrame, model: PipelineModel | None, least: float = 0.5) -> DataFrame:
+    """``findings`` with the forest's ``probability`` and ``is_secret``; both are null without a forest."""
+    if model is None:
+        return findings.withColumns({"probability": F.lit(None).cast("double"), "is_secret": F.lit(None).cast("boolean")})
     scored = model.transform(with_features(findings))
     chance = vector_to_array("probability")[1]
     return scored.select(*findings.columns, chance.alias("probability"), (chance >= least).alias("is_secret"))
