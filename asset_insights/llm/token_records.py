@@ -1,8 +1,8 @@
 """Tokenized texts as length-delimited binary records with an offset index.
 
 Each text becomes one record of TFRecord files: its length, a masked checksum of the length,
-the token IDs as little-endian 32-bit numbers, and a masked checksum of these. Records stand
-in the order of the documents' IDs. The index is a Parquet table beside the files that says
+the token IDs as little-endian numbers of 16 or 32 bits, by the size of the vocabulary, and a
+masked checksum of these. Records stand in the order of the documents' IDs. The index is a Parquet table beside the files that says
 where each record begins, so that documents can be read in any order.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -24,32 +24,36 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from asset_insights.llm.words import pieces
 
-#: Where byte-level tokenizers always begin a token: at a single space between other characters,
-#: and at an ASCII sign after a letter or digit.
-_CUT = re.compile(r"(?<=\S)(?= \S)|(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-/:-@\[-`{-~])")
+#: Where byte-level tokenizers always begin a token: after the end of a word, around a single
+#: line feed, and at an ASCII sign after a letter or digit.
+_CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=\S\n)(?=\S)|(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-/:-@\[-`{-~])")
+#: A space that does not stand between two other characters.
+_LOOSE_SPACE = re.compile(r" (?!\S)|(?<!\S) ")
 #: Characters of a text that are tokenized at a time.
 _PART = 1 << 20
 #: Words with known tokens that a task holds.
 _KNOWN_WORDS = 300_000
-#: Words of 32 bits that one step of the checksum covers.
-_BLOCK = 64
+#: Units of 16 bits that one step of the checksum covers.
+_BLOCK = 128
 #: Bytes of neighbouring records that are read at once, unless one record is longer.
 _READ_BYTES = 4 << 20
-_WORD = np.dtype("<u4")
+_UNIT, _TOKEN = np.dtype("<u2"), np.dtype("<u4")
+
+
+def _shifted(state: np.ndarray, bits: int) -> np.ndarray:
+    """CRC-32C states after so many zero bits."""
+    for _ in range(bits):
+        state = (state >> np.uint32(1)) ^ np.where(state & np.uint32(1), np.uint32(0x82F63B78), np.uint32(0))
+    return state
 
 
 @cache
 def _checksum_tables(words: int) -> tuple[np.ndarray, np.ndarray]:
-    """What ``words`` zero words make of a CRC-32C state, by its lower and its upper half."""
-    if words == 1:
-        state = np.arange(1 << 16, dtype=np.uint32)
-        state = np.concatenate((state, state << np.uint32(16)))
-        for _ in range(32):
-            state = (state >> np.uint32(1)) ^ np.where(state & np.uint32(1), np.uint32(0x82F63B78), np.uint32(0))
-    else:
-        state = np.concatenate(_checksum_tables(1))
-        for _ in range(words - 1):
-            state = _advanced(state, 1)
+    """What ``words`` zero words of 32 bits make of a state, by its lower and its upper half."""
+    half = np.arange(1 << 16, dtype=np.uint32)
+    state = _shifted(np.concatenate((half, half << np.uint32(16))), 32)
+    for _ in range(words - 1):
+        state = _advanced(state, 1)
     return state[: 1 << 16], state[1 << 16 :]
 
 
@@ -58,60 +62,76 @@ def _advanced(state: np.ndarray, words: int) -> np.ndarray:
     return low[state & np.uint32(0xFFFF)] ^ high[state >> np.uint32(16)]
 
 
-def masked_checksums(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The masked CRC-32C of each record: 32-bit ``words[first[i]:first[i + 1]]``, at least one.
+def masked_checksums(units: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The masked CRC-32C of each record: 16-bit ``units[first[i]:first[i + 1]]``, at least one.
 
     All blocks of all records advance together; zeros before a record change nothing.
     """
     sizes = np.diff(first)
     blocks = -(-sizes // _BLOCK)
     begin = np.cumsum(blocks) - blocks
-    grid = np.zeros(blocks.sum() * _BLOCK, np.uint32)
+    grid = np.zeros(blocks.sum() * _BLOCK, _UNIT)
     shift = (begin + blocks) * _BLOCK - first[1:]
-    grid[np.arange(first[-1]) + np.repeat(shift, sizes)] = words
-    grid[first[:-1] + shift] ^= np.uint32(0xFFFFFFFF)
+    grid[np.arange(first[-1]) + np.repeat(shift, sizes)] = units
+    long_ = np.flatnonzero(sizes > 1)
+    for place in (0, 1):  # the state starts with 32 ones
+        grid[first[long_] + shift[long_] + place] ^= _UNIT.type(0xFFFF)
     state = np.zeros(blocks.sum(), np.uint32)
-    for column in np.ascontiguousarray(grid.reshape(-1, _BLOCK).T):
+    for column in np.ascontiguousarray(grid.view(np.uint32).reshape(-1, _BLOCK // 2).T):
         state = _advanced(state ^ column, 1)
     sums, open_ = state[begin], np.flatnonzero(blocks > 1)
     step = 1
     while len(open_):
-        sums[open_] = _advanced(sums[open_], _BLOCK) ^ state[begin[open_] + step]
+        sums[open_] = _advanced(sums[open_], _BLOCK // 2) ^ state[begin[open_] + step]
         step += 1
         open_ = open_[blocks[open_] > step]
+    short = np.flatnonzero(sizes == 1)
+    ones = np.uint32(0xFFFF)
+    sums[short] = _shifted(units[first[short]].astype(np.uint32) ^ ones, 16) ^ ones
     sums = ~sums
     return ((sums >> np.uint32(15)) | (sums << np.uint32(17))) + np.uint32(0xA282EAD8)
 
 
-def framed(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Records of ``ids[first[i]:first[i + 1]]`` with lengths and checksums, as 32-bit words."""
+def framed(units: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Records of 16-bit ``units[first[i]:first[i + 1]]``, each with its length and both checksums, as such units."""
     count, sizes = len(first) - 1, np.diff(first)
-    if sizes.max(initial=0) >= 1 << 30:
-        raise ValueError("a record has at most 2 ** 30 tokens")
-    lengths = np.zeros((count, 2), np.uint32)
-    lengths[:, 0] = 4 * sizes
-    out = np.empty(len(ids) + 4 * count, _WORD)
-    begin = first[:-1] + 4 * np.arange(count)
-    out[begin], out[begin + 1] = lengths.T
-    out[begin + 2] = masked_checksums(lengths.ravel(), 2 * np.arange(count + 1))
-    out[begin + sizes + 3] = masked_checksums(ids, first)
-    out[np.arange(len(ids)) + np.repeat(begin + 3 - first[:-1], sizes)] = ids
+    lengths = (2 * sizes).astype("<u8").view(_UNIT)
+    out = np.empty(len(units) + 8 * count, _UNIT)
+    begin = first[:-1] + 8 * np.arange(count)
+    for place in range(4):
+        out[begin + place] = lengths[place::4]
+    for at, sums in ((begin + 4, masked_checksums(lengths, 4 * np.arange(count + 1))), (begin + sizes + 6, masked_checksums(units, first))):
+        out[at], out[at + 1] = sums & np.uint32(0xFFFF), sums >> np.uint32(16)
+    out[np.arange(len(units)) + np.repeat(begin + 6 - first[:-1], sizes)] = units
     return out
 
 
-def unframed(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The token IDs of whole records with ``sizes`` tokens each; damaged ones raise."""
+def unframed(units: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """What ``framed`` got, from whole records with ``sizes`` units each; damaged ones raise."""
     first = np.append(0, np.cumsum(sizes))
-    if len(words) == first[-1] + 4 * len(sizes):
-        begin = first[:-1] + 4 * np.arange(len(sizes))
-        ids = words[np.arange(first[-1]) + np.repeat(begin + 3 - first[:-1], sizes)]
-        if np.array_equal(framed(ids, first), words):
-            return ids
+    if len(units) == first[-1] + 8 * len(sizes):
+        begin = first[:-1] + 8 * np.arange(len(sizes))
+        data = units[np.arange(first[-1]) + np.repeat(begin + 6 - first[:-1], sizes)]
+        if np.array_equal(framed(data, first), units):
+            return data
     raise ValueError("token records are damaged, or their index belongs to other files")
 
 
+class _Known(dict):
+    """Values of a function of words; those met first, so the frequent ones, are remembered."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self.function = function
+
+    def __missing__(self, word: str) -> bytes:
+        value = self.function(word)
+        if len(self) < _KNOWN_WORDS:
+            self[word] = value
+        return value
+
+
 class _Encoder:
-    """Token IDs of whole texts as bytes, with a bounded memory of words that were met before."""
+    """Token IDs of whole texts as bytes, two for each token if the vocabulary allows, else four."""
 
     def __init__(self, definition: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -119,32 +139,30 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.kind = _UNIT if max(end + 1, self.tokenizer.get_vocab_size()) <= 1 << 16 else _TOKEN
         before = self.tokenizer.pre_tokenizer
-        # Other tokenizers can join what stands on both sides of a space.
+        # Other tokenizers can join what stands on both sides of a cut.
         self.by_words = (isinstance(before, pre_tokenizers.ByteLevel) and before.use_regex and not before.add_prefix_space
                          and self.tokenizer.normalizer is None)
-        self.known: dict[str, bytes] = {}
-        self.end = np.array([end], _WORD).tobytes()
+        self.pieces = _Known(self._encoded)
+        self.spaced = _Known(lambda word: b"".join(map(self.pieces.__getitem__, _CUT.split(f" {word}"))))
+        self.end = np.array([end], self.kind).tobytes()
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, _WORD).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind).tobytes()
 
     def __call__(self, text: str | None) -> bytes:
         text = text or ""
         if not self.by_words:
-            return self._encoded([text])[0] + self.end
+            return self._encoded(text) + self.end
         out, at = [], 0
         while at < len(text):
             cut = _CUT.search(text, at + _PART) if len(text) - at > _PART else None
             to = cut.start() if cut else len(text)
-            words = _CUT.split(text[at:to])
-            if new := list(set(words).difference(self.known)):
-                self.known.update(zip(new, self._encoded(new), strict=True))
-            out += map(self.known.__getitem__, words)
-            if len(self.known) > _KNOWN_WORDS:  # frequent words were met first
-                for word in new:
-                    del self.known[word]
-            at = to
+            part, at = text[at:to], to
+            first, *rest = [part] if _LOOSE_SPACE.search(part) else part.split(" ")
+            out += map(self.pieces.__getitem__, _CUT.split(first))
+            out += map(self.spaced.__getitem__, rest)
         return b"".join([*out, self.end])
 
 
@@ -172,14 +190,16 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, id_column:
                     system.create_dir(root, recursive=True)
                     stream, encode = system.open_output_stream(attempt), _Encoder(definition.value, end)
                 coded = [encode(text) for text in texts[a:b]]
-                sizes = np.fromiter(map(len, coded), np.int64, b - a) // 4
-                first = np.append(0, np.cumsum(sizes))
-                stream.write(framed(np.frombuffer(b"".join(coded), _WORD), first))
+                sizes = np.fromiter(map(len, coded), np.int64, b - a)
+                records = framed(np.frombuffer(b"".join(coded), _UNIT), np.append(0, np.cumsum(sizes // 2)))
+                stream.write(records)
+                ends, tokens = np.cumsum(sizes + 16), np.cumsum(sizes // encode.kind.itemsize)
+                counts = np.diff(tokens, prepend=0)
                 yield pa.RecordBatch.from_arrays([
-                    batch["id"][a:b], pa.array([name] * (b - a)), pa.array(offset + 4 * (first[:-1] + 4 * np.arange(b - a))),
-                    pa.array(before + first[:-1]), pa.array(sizes)], ["id", "file", "offset", "before", "n_tokens"])
-                offset += 4 * (int(first[-1]) + 4 * (b - a))
-                before += int(first[-1])
+                    batch["id"][a:b], pa.array([name] * (b - a)), pa.array(offset + ends - sizes - 16), pa.array(sizes),
+                    pa.array(before + tokens - counts), pa.array(counts)], ["id", "file", "offset", "n_bytes", "before", "n_tokens"])
+                offset += int(ends[-1])
+                before += int(tokens[-1])
         if stream is not None:
             stream.close()
             system.move(attempt, f"{root}/{name}")
@@ -188,17 +208,17 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, id_column:
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
     rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        write, f"id {kind}, file string, offset long, before long, n_tokens long").write.parquet(f"{folder}/index")
+        write, f"id {kind}, file string, offset long, n_bytes long, before long, n_tokens long").write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """(id, file, offset, start, n_tokens) of every record; ``start`` counts the tokens before it in all files."""
+    """(id, file, offset, n_bytes, start, n_tokens) of every record; ``start`` counts the tokens before it in all files."""
     index = spark.read.parquet(f"{folder}/index")
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
     # One row for each file.
     earlier = F.coalesce(F.sum("tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return index.join(files.select("file", earlier.alias("earlier")), "file").select(
-        "id", "file", "offset", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens")
+        "id", "file", "offset", "n_bytes", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens")
 
 
 def read_records(index: DataFrame, folder: str, seed: int | None = None) -> DataFrame:
@@ -211,9 +231,8 @@ def read_records(index: DataFrame, folder: str, seed: int | None = None) -> Data
         system, root = fs.FileSystem.from_uri(f"{folder}/records")
         name, stream = None, None
         for batch in batches:
-            files, sizes = batch["file"].to_pylist(), batch["n_tokens"].to_numpy()
-            offsets = batch["offset"].to_numpy()
-            ends, a = offsets + 4 * sizes + 16, 0
+            files, counts, sizes, offsets = batch["file"].to_pylist(), *(batch[c].to_numpy() for c in ("n_tokens", "n_bytes", "offset"))
+            ends, a = offsets + sizes + 16, 0
             while a < len(files):
                 b = a + 1
                 while b < len(files) and files[b] == files[a] and offsets[b] == ends[b - 1] and ends[b] - offsets[a] <= _READ_BYTES:
@@ -223,8 +242,9 @@ def read_records(index: DataFrame, folder: str, seed: int | None = None) -> Data
                         stream.close()
                     name, stream = files[a], system.open_input_file(f"{root}/{files[a]}")
                 data = stream.read_at(int(ends[b - 1] - offsets[a]), int(offsets[a]))
-                ids = unframed(np.frombuffer(data, _WORD), sizes[a:b])
-                cuts = np.append(0, np.cumsum(4 * sizes[a:b]))
+                units = unframed(np.frombuffer(data, _UNIT), sizes[a:b] // 2)
+                ids = units.astype(_TOKEN) if sizes[a] == 2 * counts[a] else units
+                cuts = np.append(0, np.cumsum(4 * counts[a:b]))
                 tokens = pa.Array.from_buffers(pa.large_binary(), b - a, [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"][a:b], batch["start"][a:b], batch["n_tokens"][a:b], tokens.cast(pa.binary())],

@@ -66,14 +66,14 @@ def test_files_hold_framed_records_for_reads_in_any_order(spark, rows, tmp_path)
             header = file.read(12)
             length, check = struct.unpack("<QI", header)
             data = file.read(length)
-            assert (length, check, file.read(4)) == (4 * row.n_tokens, masked(header[:8]), struct.pack("<I", masked(data)))
+            assert (length, check, file.read(4)) == (2 * row.n_tokens, masked(header[:8]), struct.pack("<I", masked(data)))
     one, two = (token_records.read_records(index, folder, seed=s).collect() for s in (1, None))
     assert [r.id for r in one] != [r.id for r in two]
     assert {r.start: r for r in one} == {r.start: r for r in two}
 
 
 def test_damaged_records_raise():
-    words = token_records.framed(np.arange(70, dtype=np.uint32), np.array([0, 1, 70]))
+    words = token_records.framed(np.arange(70, dtype=np.uint16), np.array([0, 1, 70]))
     assert token_records.unframed(words, np.array([1, 69])).tolist() == list(range(70))
     for place in (0, 3, 20, len(words) - 1):
         damaged = words.copy()
