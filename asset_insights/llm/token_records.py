@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -22,17 +22,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from asset_insights.llm.slices import count_for, text_bytes
 from asset_insights.llm.words import pieces
 
-#: Where byte-level tokenizers always begin a token: after the end of a word, around a single
-#: line feed, and at an ASCII sign after a letter or digit.
-_CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=\S\n)(?=\S)|(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-/:-@\[-`{-~])")
-#: A space that does not stand between two other characters.
-_LOOSE_SPACE = re.compile(r" (?!\S)|(?<!\S) ")
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Pieces that byte-level tokenizers never join: letters and digits, signs (with the letters after
+#: an apostrophe), both with a space before, and white space.
+_PIECES = re.compile(rf" ?[^\W_]+| ?(?:[^\w{_SPACE}]|_)+(?:(?<=')[^\W_]+)?|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+#: Where a long text is cut.
+_CUT = re.compile(r"(?<=[a-z]) (?=[A-Za-z])")
 #: Characters of a text that are tokenized at a time.
 _PART = 1 << 20
-#: Words with known tokens that a task holds.
-_KNOWN_WORDS = 300_000
+#: Pieces with known tokens that a task holds.
+_KNOWN_PIECES = 500_000
+#: Bytes of the texts in one file. A task remembers the tokens of words, so larger files cost less.
+FILE_BYTES = 64 << 20
 #: Units of 16 bits that one step of the checksum covers.
 _BLOCK = 128
 #: Bytes of neighbouring records that are read at once, unless one record is longer.
@@ -117,21 +121,11 @@ def unframed(units: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     raise ValueError("token records are damaged, or their index belongs to other files")
 
 
-class _Known(dict):
-    """Values of a function of words; those met first, so the frequent ones, are remembered."""
+class _Encoder(dict):
+    """Token IDs of whole texts as bytes: two for each token if the vocabulary allows, else four.
 
-    def __init__(self, function: Callable[[str], bytes]):
-        self.function = function
-
-    def __missing__(self, word: str) -> bytes:
-        value = self.function(word)
-        if len(self) < _KNOWN_WORDS:
-            self[word] = value
-        return value
-
-
-class _Encoder:
-    """Token IDs of whole texts as bytes, two for each token if the vocabulary allows, else four."""
+    As a dictionary it remembers the tokens of the pieces met first, so of the frequent ones.
+    """
 
     def __init__(self, definition: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -141,33 +135,33 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.kind = _UNIT if max(end + 1, self.tokenizer.get_vocab_size()) <= 1 << 16 else _TOKEN
         before = self.tokenizer.pre_tokenizer
-        # Other tokenizers can join what stands on both sides of a cut.
-        self.by_words = (isinstance(before, pre_tokenizers.ByteLevel) and before.use_regex and not before.add_prefix_space
-                         and self.tokenizer.normalizer is None)
-        self.pieces = _Known(self._encoded)
-        self.spaced = _Known(lambda word: b"".join(map(self.pieces.__getitem__, _CUT.split(f" {word}"))))
+        # Other tokenizers may join pieces.
+        self.by_pieces = (isinstance(before, pre_tokenizers.ByteLevel) and before.use_regex and not before.add_prefix_space
+                          and self.tokenizer.normalizer is None)
         self.end = np.array([end], self.kind).tobytes()
 
-    def _encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind).tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.kind).tobytes()
+        if len(self) < _KNOWN_PIECES:
+            self[piece] = ids
+        return ids
 
-    def __call__(self, text: str | None) -> bytes:
+    def of(self, text: str | None) -> bytes:
+        """The tokens of a text and the one that ends it."""
         text = text or ""
-        if not self.by_words:
-            return self._encoded(text) + self.end
+        if not self.by_pieces:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes() + self.end
         out, at = [], 0
         while at < len(text):
             cut = _CUT.search(text, at + _PART) if len(text) - at > _PART else None
             to = cut.start() if cut else len(text)
-            part, at = text[at:to], to
-            first, *rest = [part] if _LOOSE_SPACE.search(part) else part.split(" ")
-            out += map(self.pieces.__getitem__, _CUT.split(first))
-            out += map(self.spaced.__getitem__, rest)
+            out.append(b"".join(map(self.__getitem__, _PIECES.findall(text, at, to))))
+            at = to
         return b"".join([*out, self.end])
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer_file: str, id_column: str = "doc_id",
-                  text_column: str = "text", end: int = 0) -> None:
+                  text_column: str = "text", end: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Tokenize every text and write records and index under ``folder``, in ascending order of IDs.
 
     Each text ends with the token ``end``; a null or empty one has no other. Strings of special
@@ -189,7 +183,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, id_column:
                 if stream is None:
                     system.create_dir(root, recursive=True)
                     stream, encode = system.open_output_stream(attempt), _Encoder(definition.value, end)
-                coded = [encode(text) for text in texts[a:b]]
+                coded = [encode.of(text) for text in texts[a:b]]
                 sizes = np.fromiter(map(len, coded), np.int64, b - a)
                 records = framed(np.frombuffer(b"".join(coded), _UNIT), np.append(0, np.cumsum(sizes // 2)))
                 stream.write(records)
@@ -207,7 +201,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, id_column:
     order = (F.col("id").asc_nulls_last(), F.xxhash64("text"))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    count = count_for(text_bytes(rows, "text"), file_bytes)
+    rows.repartitionByRange(count, *order).sortWithinPartitions(*order).mapInArrow(
         write, f"id {kind}, file string, offset long, n_bytes long, before long, n_tokens long").write.parquet(f"{folder}/index")
 
 
