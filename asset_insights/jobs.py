@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asset_insights import schemas, sinks
 from asset_insights.functions import dates, pricing as pricing_fn, quality as quality_fn, text
-from asset_insights.operators import (accounts, cleaning, enrichment, intake, metrics, pricing, profiles, quality,
+from asset_insights.operators import (accounts, cleaning, contracts, enrichment, intake, metrics, overlaps, pricing, profiles, quality,
                                       requests, tracker)
-from asset_insights.plans import reports
+from asset_insights.plans import datasources, recovery, reports
+from asset_insights.runs import Run
 from asset_insights.session import run_folder
 from asset_insights.sources import csv_extracts
 from asset_insights.sources.sheet import sheet_to_table as decode_sheet
@@ -86,8 +86,8 @@ def latest_requests(spark, root, k: int | None = 1000):
     return requests.latest_requests(requests.current_requests(_t(spark, root).requests), k=k)
 
 
-def id_lists(spark, root):
-    return requests.id_lists(reports.request_set(_t(spark, root)).pending)
+def id_lists(spark, root, chunk_ids: int | None = None):
+    return requests.id_lists(reports.request_set(_t(spark, root)).pending, chunk_ids=chunk_ids)
 
 
 def split_ids(spark, root):
@@ -160,16 +160,31 @@ def scan_telemetry(spark, root):
 
 
 def scan_contracts(spark, root):
-    """Distinct contracts of the requested accounts with architecture, type and flags."""
+    """Contracts of the requested accounts: architecture, type, flags and the covered period of each."""
     t = _t(spark, root)
-    # The attributes come from one and the same line of the contract.
-    line = F.max(F.struct("contract_type", F.col("business_entity_name").alias("architecture"), "service_brand_code",
-                          "current_sspt_flag", "success_track_yorn"))
-    contracts = (t.assets.filter(F.col("contract_number").isNotNull())
-                 .groupBy("id_type", "account_id", "contract_number")
-                 .agg(line.alias("line"), F.count(F.lit(1)).alias("lines")))
-    return accounts.scan_accounts(contracts, _requested(t)).select(
-        "id_type", "account_id", "contract_number", "line.*", "lines")
+    return contracts.scan_contracts(t.contracts, _requested(t))
+
+
+def contract_periods(spark, root):
+    """Covered periods of each account and the gaps between them."""
+    return contracts.contract_periods(_t(spark, root).contracts)
+
+
+def overlapping_requests(spark, root):
+    """Pairs of pending requests that report on the same accounts."""
+    t = _t(spark, root)
+    return overlaps.overlapping_requests(reports.request_set(t).pending_bridge, t.assets)
+
+
+def support_end_plan(spark, root):
+    """Devices per request, product family and year in which their support ends."""
+    t = _t(spark, root)
+    return profiles.support_end_plan(t.telemetry, reports.request_set(t).bridge)
+
+
+def build_datasources(spark, root, target: str | None = None):
+    """The report data sources with their mappings under ``target``, or a fresh folder, and what these miss."""
+    return datasources.build_datasources(spark, _t(spark, root), target or run_folder(spark, "build_datasources"))
 
 
 def account_names(spark, root):
@@ -189,7 +204,7 @@ def read_csv_extracts(spark, root):
     """Installed-base and coverage extracts for the requested SAV and GU accounts.
 
     The extracts are written from the assets table as CSV into a run folder
-    and read back with declared schemas, keeping IDs as text.
+    and read back with declared schemas, keeping IDs as text. Damaged rows go to a table beside them.
     """
     t = _t(spark, root)
     folder = run_folder(spark, "csv_extracts")
@@ -554,13 +569,8 @@ def insert_new_requests(spark, root, target: str | None = None):
 
 def insert_into_sheet(spark, t: Tables, additions: str) -> DataFrame:
     pending = reports.request_set(t).pending
-    present = intake.sheet_request_ids(_sheet(t))
-    try:
-        present = present.unionByName(spark.read.schema("request_id bigint, fields map<string,string>")
-                                      .parquet(additions).select("request_id"))
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
+    added = sinks.read_or_empty(spark, additions, "request_id bigint, fields map<string,string>")
+    present = intake.sheet_request_ids(_sheet(t)).unionByName(added.select("request_id"))
     new = intake.insert_new_requests(pending, present)
     run = f"run={dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
     new.write.mode("append").parquet(f"{additions}/{run}")
@@ -593,15 +603,26 @@ def append_nonempty(spark, root, target: str | None = None):
     return sinks.append_result(spark, [result])
 
 
-def backup_tables(spark, root, target: str | None = None):
-    """Source tables appended to their backups under ``target``, or a fresh folder."""
+#: Tables that reports are built from.
+REPORT_SOURCES = ("assets", "support_cases", "telemetry", "adoption", "agreement_details", "agreement_eligibility", "requests")
+
+
+def backup_tables(spark, root, target: str | None = None, run_id: str | None = None):
+    """Source tables appended to their backups under ``target``, or a fresh folder.
+
+    Repeating a run with its ``run_id`` replaces what it has written before.
+    """
     t = _t(spark, root)
-    names = ["assets", "support_cases", "telemetry", "adoption", "agreement_details",
-             "agreement_eligibility", "requests"]
-    counts = sinks.backup_tables({n: t[n] for n in names}, target or run_folder(spark, "backup_tables"))
+    counts = sinks.backup_tables({n: t[n] for n in REPORT_SOURCES}, target or run_folder(spark, "backup_tables"), run_id)
     return spark.createDataFrame(counts, "table_name string, rows_appended bigint")
 
 
+def restore_backup(spark, root, target: str | None = None, run_id: str = "drill"):
+    """Recovery drill: back up the source tables, repeat the run, restore them and compare."""
+    t = _t(spark, root)
+    return recovery.restore_drill(spark, {n: t[n] for n in REPORT_SOURCES}, target or run_folder(spark, "restore_backup"), run_id)
+
+
 def write_extract(spark, root):
     """The published installed-base report written as an extract and read back."""
     published = publish_projection(spark, root)
@@ -620,9 +641,13 @@ def update_tracker(spark, root):
     return _updates(spark, root)
 
 
-def tracker_outbox(spark, root):
-    outbox = tracker.tracker_outbox(_updates(spark, root))
-    return sinks.write_snapshot(outbox, run_folder(spark, "tracker_outbox"), "outbox")
+def tracker_outbox(spark, root, target: str | None = None):
+    """Payloads for the tracker, appended to the outbox under ``target``, or to a fresh one.
+
+    A payload that equals the last one of its request is not appended again.
+    """
+    folder = target or run_folder(spark, "tracker_outbox")
+    return sinks.append_changed(tracker.tracker_outbox(_updates(spark, root)), f"{folder}/outbox", "request_id", "payload")
 
 
 def settle_requests(spark, root):
@@ -638,9 +663,12 @@ def patch_rows(spark, root):
     return sinks.write_snapshot(patched, run_folder(spark, "patch_rows"), "tracker")
 
 
-def close_requests(spark, root):
+def close_requests(spark, root, target: str | None = None, run_id: str = "run"):
     t = _t(spark, root)
-    return reports.close_requests(t, run_folder(spark, "close_requests"), latest_day(t.requests))
+    run = Run(spark, target or run_folder(spark, "close_requests"), run_id)
+    closed = reports.close_requests(t, run, latest_day(t.requests))
+    run.publish()
+    return closed
 
 
 def publish_reports(spark, root):

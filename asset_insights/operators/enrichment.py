@@ -12,11 +12,16 @@ from asset_insights.operators.pricing import PRICE_PREFIX, recommended_price, wi
 CONTRACT_COLUMNS = ["description", "convertsto", "sntc_sspt_offer_flag", "current_sspt_flag", "service_level", "multiplier", "uplift"]
 
 
+def assert_unique_keys(mapping: DataFrame, key: str) -> None:
+    """Stop when a mapping lists a key more than once, as a lookup would multiply rows."""
+    repeated = mapping.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").limit(5).collect()
+    if repeated:
+        raise ValueError(f"a mapping repeats {key}: {', '.join(str(r[0]) for r in repeated)}")
+
+
 def _mapped(lines: DataFrame, mapping: DataFrame, key: str, mapping_key: str, columns: list[str]) -> DataFrame:
     """``lines`` with ``columns`` taken from ``mapping``; unlisted keys give nulls."""
-    repeated = mapping.filter(F.col(mapping_key).isNotNull()).groupBy(mapping_key).count().filter("count > 1").limit(5).collect()
-    if repeated:
-        raise ValueError(f"a mapping repeats {mapping_key}: {', '.join(str(r[0]) for r in repeated)}")
+    assert_unique_keys(mapping, mapping_key)
     found = mapping.select(F.col(mapping_key).alias("_key"), *columns)
     return lines.drop(*columns).join(found, lines[key] == found["_key"], "left").drop("_key")
 

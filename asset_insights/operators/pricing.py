@@ -182,26 +182,38 @@ def opportunity_by_quarter(bridge: DataFrame, assets: DataFrame, prices: DataFra
         F.coalesce("upgrade_gap", F.lit(0)).cast("decimal(38,2)").alias("upgrade_opportunity"))
 
 
+#: Totals over uncovered lines and the lines' own prices that they add up.
+LINE_TOTALS = {"sntc_total": "sntc_pricing", "sspt_total": "sspt_pricing"}
+
+
+def line_totals(columns: dict[str, str] = LINE_TOTALS) -> list[Column]:
+    """Sums of uncovered lines' service prices; null without any price."""
+    return [F.sum(price).cast("decimal(38,2)").alias(total) for total, price in columns.items()]
+
+
 def uncovered_estimate(requests: DataFrame, bridge: DataFrame, assets: DataFrame, prices: DataFrame,
                        price_code: str = "snt", product_types_out: list[str] | None = None,
                        as_of: dt.datetime | str = dates.DEFAULT_AS_OF) -> DataFrame:
-    """Total opportunity over flag-filtered uncovered lines per request.
+    """Total opportunity over the uncovered lines per request.
 
-    Uncovered lines of the request's accounts, less the excluded product types
-    and lines whose support has ended, are priced from ``price_code`` (a
-    missing price adds 0). Returns the line count and the estimate.
+    ``sntc_total`` and ``sspt_total`` add up the service prices that all uncovered lines of the
+    request's accounts carry. ``uncovered_lines`` and ``uncovered_estimate`` leave out excluded
+    product types and lines whose support has ended, and price the others from ``price_code`` of
+    the price list (a missing price adds 0).
     """
     excluded = pricing.BASE_EXCLUDED_PRODUCT_TYPES if product_types_out is None else product_types_out
-    priced = with_prices(assets, prices, [price_code])
-    keep = (F.coalesce(pricing.is_not_covered(F.col("coverage")), F.lit(False))
-            & pricing.not_in(F.col("product_type"), excluded)
+    uncovered = assets.filter(F.coalesce(pricing.is_not_covered(F.col("coverage")), F.lit(False)))
+    keep = (pricing.not_in(F.col("product_type"), excluded)
             & ~dates.support_ended(dates.parse_support_end(F.col("ldos")), as_of))
-    partials = (priced.filter(keep).groupBy(*ACCOUNT_KEY)
-                .agg(F.count(F.lit(1)).alias("lines"),
-                     F.sum(F.coalesce(F.col(PRICE_PREFIX + price_code), F.lit(0))).alias("estimate")))
+    partials = (with_prices(uncovered, prices, [price_code]).groupBy(*ACCOUNT_KEY)
+                .agg(F.count_if(keep).alias("lines"),
+                     F.sum(F.when(keep, F.coalesce(F.col(PRICE_PREFIX + price_code), F.lit(0)))).alias("estimate"),
+                     *line_totals()))
     rolled = (bridge.select("request_id", *ACCOUNT_KEY).join(partials, ACCOUNT_KEY, "inner")
-              .groupBy("request_id").agg(F.sum("lines").alias("lines"), F.sum("estimate").alias("estimate")))
+              .groupBy("request_id").agg(F.sum("lines").alias("lines"), F.sum("estimate").alias("estimate"),
+                                         *line_totals({total: total for total in LINE_TOTALS})))
     out = with_key(request_ids(requests).join(rolled, "request_id", "left"))
     return out.select("request_id", "report_key",
                       F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("uncovered_lines"),
-                      F.coalesce(F.col("estimate"), F.lit(0)).cast("decimal(38,2)").alias("uncovered_estimate"))
+                      F.coalesce(F.col("estimate"), F.lit(0)).cast("decimal(38,2)").alias("uncovered_estimate"),
+                      *LINE_TOTALS)

@@ -34,6 +34,28 @@ def support_case_trend(latest_cases: DataFrame, bridge: DataFrame) -> DataFrame:
              "cases", "open_cases", "mean_days_to_close")
 
 
+def _latest_devices(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each device's latest row per ``keys``; where rows of one date differ, the greatest value of each column counts."""
+    details = ["product_family", "last_date_of_support", "contract_number"]
+    by_date = rows.groupBy(*keys, "serial_number", "collection_date").agg(*[F.max(c).alias(c) for c in details])
+    return by_date.groupBy(*keys, "serial_number").agg(F.max(F.struct("collection_date", *details)).alias("r")).select(
+        *keys, "serial_number", "r.*")
+
+
+def support_end_plan(telemetry: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Devices per request, product family and year in which their support ends; null is a value of its own.
+
+    A device counts once per request, with what its latest rows say. Repeated collections shrink to one
+    row per account and device before they meet the requests.
+    """
+    devices = _latest_devices(telemetry, ACCOUNT_KEY)
+    per_request = _latest_devices(bridge.select("request_id", *ACCOUNT_KEY).join(devices, ACCOUNT_KEY), ["request_id"])
+    return per_request.groupBy("request_id", "product_family", F.year("last_date_of_support").alias("support_end_year")).agg(
+        F.count(F.lit(1)).alias("devices"), F.count_if(F.col("contract_number").isNull()).alias("without_contract"),
+    ).select("request_id", report_key(F.col("request_id")).alias("report_key"), "product_family", "support_end_year",
+             "devices", "without_contract")
+
+
 def _any_yes(*flags: str) -> Column:
     yes = [F.coalesce(F.col(flag) == "Y", F.lit(False)) for flag in flags]
     return F.max(F.greatest(*yes))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asset_insights import schemas
@@ -135,15 +135,34 @@ def latest_requests(current: DataFrame, statuses: Iterable[str] = PENDING_STATUS
     return newest if k is None else newest.limit(k)
 
 
-def id_lists(pending: DataFrame, separator: str = ",") -> DataFrame:
+def id_lists(pending: DataFrame, separator: str = ",", chunk_ids: int | None = None) -> DataFrame:
     """One delimited list of distinct requested account IDs per ID type.
 
-    IDs are ordered by first appearance: request ID, then position in the
-    request's list. The list is aggregated per type with ``listagg``.
+    IDs are ordered by first appearance: request ID, then position in the request's list. With
+    ``chunk_ids`` a type has a row for every so many IDs, numbered from 0 in ``chunk``; joined in
+    order they are the whole list. So no string outgrows what a lookup can take.
     """
     items = request_account_positions(pending)
     first = (items.groupBy("id_type", "account_id")
              .agg(F.min(F.struct("request_id", "pos")).alias("first")))
+    keys = ["id_type"]
+    if chunk_ids is not None:
+        first, keys = _in_chunks(first, chunk_ids), ["id_type", "chunk"]
     sep = separator.replace("\\", "\\\\").replace("'", "\\'")
     ordered = F.expr(f"listagg(account_id, '{sep}') WITHIN GROUP (ORDER BY first)")
-    return first.groupBy("id_type").agg(ordered.alias("ids"), F.count(F.lit(1)).alias("n"))
+    return first.groupBy(*keys).agg(ordered.alias("ids"), F.count(F.lit(1)).alias("n"))
+
+
+def _in_chunks(first: DataFrame, chunk_ids: int) -> DataFrame:
+    """``first`` (id_type, account_id, first) with the number of the chunk that each ID falls into.
+
+    IDs are counted per type and request; only these counts are added up in order.
+    """
+    # A request names an ID of its type once here, so its IDs are numbered within the request.
+    inside = F.row_number().over(Window.partitionBy("id_type", "first.request_id").orderBy("first.pos"))
+    counts = first.groupBy("id_type", F.col("first.request_id").alias("request_id")).agg(F.count(F.lit(1)).alias("n"))
+    so_far = Window.partitionBy("id_type").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("id_type", "request_id", F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("before"))
+    numbered = first.withColumn("inside", inside).withColumn("request_id", F.col("first.request_id"))
+    return numbered.join(before, ["id_type", "request_id"]).withColumn(
+        "chunk", F.floor((F.col("before") + F.col("inside") - 1) / chunk_ids))

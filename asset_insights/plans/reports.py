@@ -8,7 +8,6 @@ meets the bridge.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from asset_insights import schemas, sinks
 from asset_insights.functions import dates
 from asset_insights.functions.text import is_not_covered, report_key
 from asset_insights.operators import accounts, cleaning, metrics, pricing, quality, requests, tracker
+from asset_insights.runs import Run
 from asset_insights.sources.tables import Tables, validate_sources
 
 DATASETS = ["assets", "coverage", "support_cases", "telemetry", "adoption", "agreement_details",
@@ -157,8 +157,7 @@ def coverage_report(t: Tables, out_root: str) -> DataFrame:
                                       f"request_id bigint, report_key bigint, {columns}")
         figures = [F.count(F.lit(1)).alias(count)]
         if name == "uncovered":
-            figures += [F.sum("sntc_pricing").cast("decimal(38,2)").alias("sntc_total"),
-                        F.sum("sspt_pricing").cast("decimal(38,2)").alias("sspt_total")]
+            figures += pricing.line_totals()
         report = report.join(written.groupBy("request_id").agg(*figures), "request_id", "left")
     return report.select("request_id", report_key(F.col("request_id")).alias("report_key"),
                          *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in COVERAGE_COUNTS],
@@ -188,45 +187,46 @@ def tracker_updates(t: Tables, rs: RequestSet, run_date: dt.date, analyst: str,
     return tracker.update_tracker(rs.pending, tiers, run_date, analyst, url_template)
 
 
-def close_requests(t: Tables, out_root: str, run_date: dt.date, analyst: str = DEFAULT_ANALYST,
-                   url_template: str = DEFAULT_URL_TEMPLATE, run_id: str | None = None,
-                   rs: RequestSet | None = None, partials: DataFrame | None = None) -> DataFrame:
-    """Set report fields, write outbox payloads and a new tracker snapshot, settle by replies."""
-    run_id = run_id or uuid.uuid4().hex
+def close_requests(t: Tables, run: Run, run_date: dt.date, analyst: str = DEFAULT_ANALYST,
+                   url_template: str = DEFAULT_URL_TEMPLATE, rs: RequestSet | None = None,
+                   partials: DataFrame | None = None) -> DataFrame:
+    """Set report fields, write outbox payloads and a new tracker snapshot, settle by replies.
+
+    The three tables belong to ``run``, which the caller publishes.
+    """
     rs = rs or request_set(t)
     updates = tracker_updates(t, rs, run_date, analyst, url_template, partials)
     settled = tracker.settle_requests(rs.pending, t.acknowledgements)
-    closed = tracker.close_requests(updates, settled)
-    written = sinks.write_snapshot(closed, f"{out_root}/closed_requests", run_id)
-    sinks.write_snapshot(tracker.tracker_outbox(written), f"{out_root}/tracker_outbox", run_id)
+    written = run.write(tracker.close_requests(updates, settled), "closed_requests")
+    run.write(tracker.tracker_outbox(written), "tracker_outbox")
     run_time = dt.datetime.combine(run_date, dt.time())
-    snapshot = tracker.patch_rows(rs.current, written.select("request_id", *tracker.PATCHED_FIELDS), run_time)
-    sinks.write_snapshot(snapshot, f"{out_root}/tracker", run_id)
+    run.write(tracker.patch_rows(rs.current, written.select("request_id", *tracker.PATCHED_FIELDS), run_time), "tracker")
     return written
 
 
 def run_reports(spark: SparkSession, root: str, out_root: str, run_date: dt.date,
                 analyst: str = DEFAULT_ANALYST, url_template: str = DEFAULT_URL_TEMPLATE,
-                run_id: str = "run", as_of: dt.datetime | str = dates.DEFAULT_AS_OF) -> DataFrame:
+                run_id: str = "run") -> DataFrame:
     """Turn pending requests into report tables, QA, a tracker snapshot and an outbox.
 
-    Writes under ``out_root`` partitioned by ``run_id``; a re-run of the same
-    run replaces its partitions. Returns one row per pending request with its
-    tier, headline figures, QA result and settlement status.
+    All tables of the run become visible together once the last is written (see
+    :mod:`asset_insights.runs`); a re-run of the same run replaces them. Returns one row per
+    pending request with its tier, headline figures, QA result and settlement status.
     """
     validate_sources(spark, root, [name for name in schemas.TABLES if name != "contracts"])
-    t = Tables(spark, root)
+    t, run = Tables(spark, root), Run(spark, out_root, run_id)
     rs = request_set(t).cached()
     # Summed once: QA, tiers and attributes all start from the figures per account.
     partials = metrics.account_amounts(t.assets).persist()
     try:
         for name, df in tag_datasets(t, rs.pending_bridge).items():
-            sinks.write_snapshot(df, f"{out_root}/{name}", run_id)
-        qa = sinks.write_snapshot(qa_for(rs, t.assets, partials), f"{out_root}/qa", run_id)
-        closed = close_requests(t, out_root, run_date, analyst, url_template, run_id, rs, partials)
+            run.write(df, name)
+        qa = run.write(qa_for(rs, t.assets, partials), "qa")
+        closed = close_requests(t, run, run_date, analyst, url_template, rs, partials)
         tiers = metrics.report_tier(rs.all_requests, rs.bridge, t.assets, t.telemetry, partials)
         attrs = metrics.asset_attributes(rs.all_requests, rs.bridge, t.assets, partials)
-        summary = sinks.write_snapshot(_summary(rs, tiers, attrs, qa, closed), f"{out_root}/summary", run_id)
+        summary = run.write(_summary(rs, tiers, attrs, qa, closed), "summary")
+        run.publish()
     finally:
         partials.unpersist()
         rs.release()

@@ -1,8 +1,8 @@
 """CSV extracts of the installed base and its coverage, one folder per ID type.
 
-Extracts keep account IDs as text (a declared schema, never inference), and
-the ID type is a partition folder, so reading only the requested types
-prunes the other folders.
+Extracts keep account IDs as text (a declared schema, never inference). They are parsed once
+into typed tables; rows that don't fit the schema go to a quarantine table. The ID type is
+a partition folder, so reading only the requested types prunes the other folders.
 """
 
 from __future__ import annotations
@@ -39,18 +39,41 @@ def _installed_base_schema() -> str:
     return ", ".join(cols) + ", id_type string"
 
 
-def read_extract(spark: SparkSession, folder: str, name: str, types: list[str]) -> DataFrame:
+def land_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse both extracts once, into typed tables under ``folder/landed``; return the damaged rows.
+
+    A row is damaged if it has too few or too many fields, or a value that is not of its column's type. Such
+    rows are kept apart in ``folder/quarantine``, with their extract, ID type, file and text.
+    """
+    for name, schema in ((INSTALLED_BASE, _installed_base_schema()), (COVERAGE, COVERAGE_SCHEMA)):
+        rows = (spark.read.schema(f"{schema}, damaged string").options(**CSV_OPTIONS)
+                .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "damaged").csv(f"{folder}/{name}"))
+        landed = rows.withColumn("file", F.col("_metadata.file_path"))
+        landed.write.mode("overwrite").partitionBy("id_type").parquet(f"{folder}/landed/{name}")
+        bad = _landed(spark, folder, name).filter(F.col("damaged").isNotNull())
+        bad.select("id_type", "file", F.col("damaged").alias("text")).write.mode("overwrite").parquet(f"{folder}/quarantine/extract={name}")
+    return spark.read.schema("id_type string, file string, text string, extract string").parquet(f"{folder}/quarantine")
+
+
+def _landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = _installed_base_schema() if name == INSTALLED_BASE else COVERAGE_SCHEMA
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{folder}/{name}")
-    return df.filter(F.col("id_type").isin(types))
+    return spark.read.schema(f"{schema}, damaged string, file string").parquet(f"{folder}/landed/{name}")
+
+
+def read_extract(spark: SparkSession, folder: str, name: str, types: list[str]) -> DataFrame:
+    """The undamaged rows of a landed extract with the given ID types."""
+    rows = _landed(spark, folder, name).filter(F.col("id_type").isin(types) & F.col("damaged").isNull())
+    return rows.drop("damaged", "file")
 
 
 def read_csv_extracts(spark: SparkSession, folder: str, accounts: DataFrame) -> DataFrame:
     """Rows of both extracts for the requested SAV and GU accounts, told apart by ``extract``.
 
-    Coverage rows have nulls in the columns that only the installed base has. Only
-    folders of the types requested are read (partition pruning).
+    Coverage rows have nulls in the columns that only the installed base has. Damaged rows are left
+    out and kept in the quarantine table (see :func:`land_extracts`). Only folders of the types
+    requested are read (partition pruning).
     """
+    land_extracts(spark, folder)
     wanted = accounts.filter(F.col("id_type").isin(EXTRACT_TYPES))
     base = read_extract(spark, folder, INSTALLED_BASE, EXTRACT_TYPES)
     installed = scan_accounts(base, wanted).select(F.lit(INSTALLED_BASE).alias("extract"), *schemas.columns("assets"))

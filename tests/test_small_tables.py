@@ -122,22 +122,37 @@ def test_verdicts_at_their_limits(spark):
 
 
 def test_uncovered_estimate_prices_supported_lines(spark):
-    line = {"id_type": "GU", "account_id": "g", "coverage": " not covered", "product_id": "p", "ldos": "2030-01-01"}
+    line = {"id_type": "GU", "account_id": "g", "coverage": " not covered", "product_id": "p", "ldos": "2030-01-01", "sntc_pricing": Decimal(6)}
     assets = table(spark, "assets", line, line, {**line, "product_id": "unlisted"}, {**line, "coverage": "COVERED"},
                    {**line, "product_type": "POWER"}, {**line, "ldos": "2020-01-01"}, {**line, "id_type": "SAV"})
     prices = table(spark, "price_list", {"product_sku": "p", "snt": Decimal(10)})
     bridge = spark.createDataFrame([(1, "GU", "g")], "request_id long, id_type string, account_id string")
     ids = spark.createDataFrame([(1,), (2,)], "request_id long")
     found = sorted(tuple(r) for r in pricing.uncovered_estimate(ids, bridge, assets, prices).collect())
-    assert found == [(1, 4, 3, Decimal(20)), (2, 8, 0, Decimal(0))]
-
-
-def test_contract_attributes_come_from_one_line(spark, scratch):
-    line = {"id_type": "GU", "account_id": "g", "contract_number": "c"}
-    table(spark, "assets", {**line, "contract_type": "A", "service_brand_code": "z"}, {**line, "contract_type": "B", "service_brand_code": "a"},
-          {**line, "contract_number": None}, {**line, "account_id": "other"}).write.parquet(f"{scratch}/assets.parquet")
+    assert found == [(1, 4, 3, Decimal(20), Decimal(30), None), (2, 8, 0, Decimal(0), None, None)]
+
+
+def test_contracts_with_covered_periods(spark, scratch):
+    def contract(key, start, end, account="g", **more):
+        day = {name: value and dt.date.fromisoformat(value) for name, value in (("start_date", start), ("end_date", end))}
+        return {"contract_key": key, "id_type": "GU", "account_id": account, "architecture": "A", "contract_status": "ACTIVE", **day, **more}
+
+    rows = [
+        contract(1, "2020-01-01", "2020-06-30"), contract(2, "2020-03-01", "2020-04-30"),  # overlapping
+        contract(3, "2020-07-01", "2020-07-01"),  # goes on without a free day
+        contract(4, "2020-07-03", "2020-08-01"), contract(5, "2022-01-01", None), contract(6, "2023-01-01", "2023-02-01"),  # open-ended
+        contract(7, "2021-01-01", "2021-12-31", contract_status="TERMINATED"), contract(8, None, None), contract(9, "2021-02-01", "2021-01-01"),
+        contract(10, "2020-01-01", "2020-01-01", account="other"), contract(1, "2020-01-01", "2020-06-30"),
+    ]
+    table(spark, "contracts", *rows).write.parquet(f"{scratch}/contracts.parquet")
     created = dt.datetime(2024, 1, 1)
     table(spark, "requests", {"request_id": 1, "date_created": created, "modified": created, "status": "Validated", "id_type": "GU ID",
                               "gu_id": "g"}).write.parquet(f"{scratch}/requests.parquet")
-    row, = jobs.scan_contracts(spark, scratch).collect()
-    assert (row.contract_number, row.contract_type, row.service_brand_code, row.lines) == ("c", "B", "a", 2)
+    day = dt.date
+    periods = {(day(2020, 1, 1), day(2020, 7, 1), 3, 1), (day(2020, 7, 3), day(2020, 8, 1), 1, 517), (day(2022, 1, 1), None, 2, None)}
+    found = jobs.contract_periods(spark, scratch)
+    assert {tuple(r)[2:] for r in found.where("account_id = 'g'").collect()} == periods
+    assert found.where("account_id = 'other'").count() == 1
+    scanned = {r.contract_key: (r.period_start, r.gap_days) for r in jobs.scan_contracts(spark, scratch).collect()}
+    first, second, last, none = (day(2020, 1, 1), 1), (day(2020, 7, 3), 517), (day(2022, 1, 1), None), (None, None)
+    assert scanned == {1: first, 2: first, 3: first, 4: second, 5: last, 6: last, 7: none, 8: none, 9: none}

@@ -5,27 +5,123 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from asset_insights import jobs, sinks
+from asset_insights import jobs, runs, sinks
 from asset_insights.operators import accounts, cleaning, enrichment, intake, pricing, profiles, requests
-from asset_insights.plans import reports
+from asset_insights.plans import recovery, reports
 from asset_insights.sources import csv_extracts
-from asset_insights.sources.sheet import sheet_titles
 from asset_insights.sources.tables import Tables
 from asset_insights.streaming import intake as stream_intake
 
 
-def test_replayed_stream_batch_leaves_the_table_as_it_was(spark, scratch, sf001):
+def test_stream_batches_append_only_what_improves_the_table(spark, scratch, sf001):
     t = Tables(spark, sf001)
-    table = f"{scratch}/intake"
-    spark.createDataFrame([], stream_intake.INTAKE_SCHEMA).write.parquet(f"{table}/batch=-1")
-    handle = stream_intake._upsert_batch(table, sheet_titles(t.intake_columns), jobs.busiest_analyst(jobs._sheet(t)))
-    handle(t.intake_rows, 0)
-    first = sorted(r.request_id for r in stream_intake.read_intake(spark, table).collect())
-    handle(t.intake_rows, 0)
+    analyst, table, source = jobs.busiest_analyst(jobs._sheet(t)), f"{scratch}/intake", f"{scratch}/rows"
+
+    def intake_after(rows):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        found = stream_intake.incremental_intake(spark, source, t.intake_columns, analyst, table, f"{scratch}/checkpoint")
+        return {r.request_id: r.row_id for r in found.collect()}
+
+    first = intake_after(t.intake_rows)
     assert first
-    assert sorted(r.request_id for r in stream_intake.read_intake(spark, table).collect()) == first
-    handle(t.intake_rows, 1)
+    # The same rows again, at later positions and under other row IDs, change nothing.
+    later = t.intake_rows.withColumns({"position": F.col("position") + 10**15, "row_id": -F.col("row_id")})
+    assert intake_after(later) == first
     assert spark.read.parquet(f"{table}/batch=1").isEmpty()
+    earlier = t.intake_rows.withColumns({"position": F.col("position") - 10**15, "row_id": -F.col("row_id")})
+    assert intake_after(earlier) == {request: -row for request, row in first.items()}
+    # A replayed batch replaces its rows.
+    stream_intake.write_batch(table)(spark.createDataFrame(spark.read.parquet(f"{table}/batch=2").collect(), stream_intake.INTAKE_SCHEMA), 2)
+    assert spark.read.parquet(f"{table}/batch=2").count() == len(first)
+
+
+def test_readers_keep_the_last_whole_run(spark, scratch, sf001, monkeypatch):
+    target, write = f"{scratch}/runs", runs.Run.write
+    jobs.run_reports(spark, sf001, target)
+    tables = runs.published_runs(spark, target).first().tables
+    assert len(tables) == 12
+    before = {name: runs.read_published(spark, target, name).inputFiles() for name in tables}
+
+    def stopped(run, df, table):
+        if table == "qa":
+            raise OSError("made up for the test: storage is gone")
+        return write(run, df, table)
+
+    monkeypatch.setattr(runs.Run, "write", stopped)
+    with pytest.raises(OSError, match="storage is gone"):
+        jobs.run_reports(spark, sf001, target)
+    assert {name: runs.read_published(spark, target, name).inputFiles() for name in tables} == before
+    with pytest.raises(LookupError):
+        runs.read_published(spark, target, "no such table")
+
+
+def test_repeated_backup_replaces_its_own_rows(spark, scratch):
+    rows = spark.createDataFrame([(1, float("nan")), (1, float("nan")), (None, None)], "id int, x double")
+    for run, source in (("a", rows), ("b", rows.limit(1)), ("a", rows)):
+        assert sinks.backup_tables({"t": source}, scratch, run) == [("t", source.count())]
+    assert spark.read.parquet(f"{scratch}/t_backup").count() == 4
+    restored = sinks.read_backup(spark, scratch, "t", "a", rows.schema)
+    assert recovery.row_differences(rows, restored) == (0, 0)
+    assert recovery.row_differences(rows, restored.distinct().union(rows.limit(0))) == (1, 0)
+    assert recovery.row_differences(rows.limit(0), restored) == (0, 3)
+
+
+def test_restored_tables_equal_their_sources(spark, scratch, sf001):
+    found = {r.table_name: tuple(r)[1:] for r in jobs.restore_backup(spark, sf001, scratch).collect()}
+    t = Tables(spark, sf001)
+    assert found == {name: (t[name].count(), t[name].count(), 0, 0) for name in jobs.REPORT_SOURCES}
+
+
+def test_outbox_appends_only_changed_payloads(spark, scratch):
+    def sent(*rows):
+        found = sinks.append_changed(spark.createDataFrame(rows, "request_id long, payload string"), f"{scratch}/outbox", "request_id", "payload")
+        return sorted(map(tuple, found.collect())), spark.read.parquet(f"{scratch}/outbox").count()
+
+    assert sent((1, "a"), (2, "b")) == ([(1, "a"), (2, "b")], 2)
+    assert sent((1, "a"), (2, "b")) == ([(1, "a"), (2, "b")], 2)
+    assert sent((1, "c"), (3, "d")) == ([(1, "c"), (3, "d")], 4)
+    assert sent((1, "a")) == ([(1, "a")], 5)
+
+
+def test_damaged_extract_rows_are_kept_apart(spark, scratch, sf001):
+    t = Tables(spark, sf001)
+    csv_extracts.write_extracts(t.assets, scratch)
+    header = ",".join(c.split()[0] for c in csv_extracts.COVERAGE_SCHEMA.split(", ")[:-1])
+    # Made up for the test: a word for a number, too few fields, and a good row.
+    lines = [header, "77,Damaged,COVERED,many,1.00,1.00,1.00", "78,Short", "79,Good,COVERED,1,1.00,1.00,1.00"]
+    with open(f"{scratch}/coverage/id_type=GU/added.csv", "w") as file:
+        file.write("\n".join(lines) + "\n")
+    bad = csv_extracts.land_extracts(spark, scratch).collect()
+    assert sorted((r.extract, r.id_type, r.text.strip()) for r in bad) == [("coverage", "GU", line) for line in lines[1:3]]
+    assert all(r.file.endswith("added.csv") for r in bad)
+    good = csv_extracts.read_extract(spark, scratch, "coverage", ["SAV", "GU"])
+    assert good.where("customer_name = 'Good'").count() == 1
+    assert good.count() + len(bad) == t.assets.where("id_type in ('SAV', 'GU')").count() + 3
+
+
+def test_id_lists_in_chunks_join_to_the_whole_list(spark, sf001):
+    whole = {r.id_type: (r.ids, r.n) for r in jobs.id_lists(spark, sf001).collect()}
+    parts = {}
+    for row in sorted(jobs.id_lists(spark, sf001, chunk_ids=7).collect(), key=lambda r: r.chunk):
+        parts.setdefault(row.id_type, []).append(row)
+    assert {kind: (",".join(r.ids for r in rows), sum(r.n for r in rows)) for kind, rows in parts.items()} == whole
+    for rows in parts.values():
+        assert [r.chunk for r in rows] == list(range(len(rows))) and all(r.n == 7 for r in rows[:-1])
+
+
+def test_built_data_sources_list_missing_keys(spark, scratch, sf001):
+    found = jobs.build_datasources(spark, sf001, scratch).collect()
+    assert len(found) == 10
+    t = Tables(spark, sf001)
+    for source in ("assets", "telemetry", "support_cases"):
+        written = spark.read.parquet(f"{scratch}/{source}")
+        assert written.count() == t[source].count() and written.columns[:len(t[source].columns)] == t[source].columns
+        keys = {r.mapping: (r.keys, r.rows) for r in spark.read.parquet(f"{scratch}/missing_keys/{source}").groupBy("mapping").agg(
+            F.count("*").alias("keys"), F.sum("rows").alias("rows")).collect()}
+        for row in found:
+            if row.data_source == source:
+                assert keys.get(row.mapping, (0, 0))[0] == row.missing_keys
+                assert keys.get(row.mapping, (0, 0))[1] <= row.rows - row.mapped_rows
 
 
 def test_caps_can_be_lifted(spark, sf001):
@@ -79,7 +175,7 @@ def test_second_runs_on_one_target(spark, scratch, sf001):
     assert spark.read.parquet(f"{scratch}/report/assets_report").count() == 2 * first
     one = jobs.run_reports(spark, sf001, f"{scratch}/runs").count()
     jobs.run_reports(spark, sf001, f"{scratch}/runs")
-    assert spark.read.parquet(f"{scratch}/runs/summary").count() == one
+    assert runs.read_published(spark, f"{scratch}/runs", "summary").count() == one
 
 
 def test_nothing_pending_gives_empty_reports(spark, scratch, sf001):
@@ -172,7 +268,9 @@ def test_coverage_report_counts_what_it_extracts(spark, scratch, sf001):
     lines = [tuple(r) for r in t.assets.select("id_type", "account_id", "coverage", "sntc_pricing").collect()]
     contracts = [tuple(r) for r in t.contracts.select("id_type", "account_id").collect()]
     assert set(found) == {r.request_id for r in rs.pending.collect()}
+    totals = {r.request_id: (r.sntc_total, r.sspt_total) for r in jobs.uncovered_estimate(spark, sf001).collect()}
     for request, row in found.items():
+        assert totals[request] == (row.sntc_total, row.sspt_total)
         mine = {key[1:] for key in named if key[0] == request}
         own = [line for line in lines if line[:2] in mine]
         bare = [line for line in own if (line[2] or "").strip().upper() == "NOT COVERED"]
