@@ -1,6 +1,7 @@
 """Insults and vulgar words by language, lower-cased.
 
-The lists hold inflected forms. Words that are ordinary ones in another of the languages, such
+The lists hold inflected forms. ``ORDINARY`` names those that are no insults in most texts, such as
+"trash" or French "ordures"; they only count beside others. Words that are ordinary ones in another of the languages, such
 as German "dick" or French "con", are left out, so that a text's language need not be known.
 """
 
@@ -45,3 +46,12 @@ INSULTS = {
         tarado tarada tonta tontas tonto tontos zorra zorras""",
 }
 WORDS = tuple(sorted({word for words in INSULTS.values() for word in words.split()}))
+ORDINARY = frozenset("""
+    clown clowns despicable disgusting dumb hillbilly jerk jerks loser losers lunatic lunatics pathetic prick pricks repulsive
+    skank spineless trash twerp vermin weirdo weirdos wimp wimps worthless wretch
+    abschaum dumm dumme dummer dummes ekelhaft ekelhafte ekelhafter erbärmlich erbärmliche erbärmlicher gesindel lusche
+    trottel widerlich widerliche widerlicher wertlos wertlose wertloser zicke
+    andouille bordel bouffon bouffonne bouffons débile débiles minable minables ordure ordures pitoyable pitoyables stupide
+    stupides tapette
+    asqueroso asquerosa asquerosos asquerosas capullo despreciable escoria patético patética payaso payasa payasos perdedor
+    perdedora perdedores pinche ramera retrasado retrasada tarado tonta tontas tonto tontos zorra zorras""".split())

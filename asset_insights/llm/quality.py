@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from asset_insights.llm.insults import WORDS
+from asset_insights.llm.insults import ORDINARY, WORDS
 from asset_insights.llm.words import PLAIN, as_bytes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_lower", "n_abusive")
@@ -46,8 +46,10 @@ RULES = (
     Rule(5, "shouting", lambda: F.col("n_upper") > F.col("n_lower")),
     # Two insults in a text of any length. Only ledgers written earlier have this bit.
     Rule(6, "two_insults", lambda: F.lit(False)),
+    # As the next, with ordinary words counted alone. Only ledgers written earlier have this bit.
+    Rule(7, "abusive", lambda: F.lit(False)),
     # One word in 200, and not just a single one: long texts can quote an insult or two.
-    Rule(7, "abusive", lambda: (F.col("n_abusive") >= 2) & (200 * F.col("n_abusive") >= F.col("n_words"))),
+    Rule(8, "insulting", lambda: (F.col("n_abusive") >= 2) & (200 * F.col("n_abusive") >= F.col("n_words"))),
 )
 
 #: The rules of each policy version.
@@ -55,6 +57,7 @@ POLICIES = {
     1: ("too_short", "repeats_itself"),
     2: ("too_short", "repeats_itself", "word_length", "symbols", "repeated_lines", "shouting", "two_insults"),
     3: ("too_short", "repeats_itself", "word_length", "symbols", "repeated_lines", "shouting", "abusive"),
+    4: ("too_short", "repeats_itself", "word_length", "symbols", "repeated_lines", "shouting", "insulting"),
 }
 LATEST = max(POLICIES)
 
@@ -80,29 +83,36 @@ def _spellings(words: Iterable[str]) -> frozenset[bytes]:
         for word in words for case in (str.lower, str.capitalize, str.upper) for form in ("NFC", "NFD"))
 
 
-def _measure(text: bytes, abusive: frozenset[bytes]) -> tuple[int, ...]:
+def _insults(text: bytes, abusive: frozenset[bytes], ordinary: frozenset[bytes]) -> int:
+    """Insults in a text; ordinary words are among them if a clear one is there."""
+    found = [word for word in (text if text.isascii() else _WIDE_SIGNS.sub(b" ", text)).translate(PLAIN).split() if word in abusive]
+    return 0 if ordinary.issuperset(found) else len(found)
+
+
+def _measure(text: bytes, abusive: frozenset[bytes], ordinary: frozenset[bytes]) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
         len(words), len(b"".join(words).translate(None, _CONTINUED)), len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines), len(lines) - len(set(lines)), _repeat_words(words),
         len(text.translate(None, _NOT_UPPER)), len(text.translate(None, _NOT_LOWER)),
-        sum(map(abusive.__contains__, (text if text.isascii() else _WIDE_SIGNS.sub(b" ", text)).translate(PLAIN).split())),
+        _insults(text, abusive, ordinary),
     )
 
 
-def measured(text: str | Column, abusive: tuple[str, ...] = WORDS) -> Column:
+def measured(text: str | Column, abusive: Iterable[str] = WORDS, ordinary: Iterable[str] = ORDINARY) -> Column:
     """All ``MEASURES`` of a text in one pass over it; a null text counts as empty.
 
     Words stand between ASCII white space. Lengths are in code points. A repeated line has a
-    word and equals an earlier line of the text.
+    word and equals an earlier line of the text. The ``ordinary`` words of ``abusive`` count as insults only in
+    texts that have another one.
     """
-    known = _spellings(abusive)
+    known, plain = _spellings(abusive), _spellings(ordinary)
 
     @F.arrow_udf(f"struct<{', '.join(f'{name}: long' for name in MEASURES)}>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = [_measure(text.as_py() or b"", known) for text in batch]
+            rows = [_measure(text.as_py() or b"", known, plain) for text in batch]
             columns = zip(*rows, strict=True) if rows else [[] for _ in MEASURES]
             yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(MEASURES))
 

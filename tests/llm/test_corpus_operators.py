@@ -193,7 +193,7 @@ def test_quality_measures_and_ablations(docs, rows):
 
 def test_quality_rules_catch_made_up_junk(spark):
     clean = " ".join(f"word{i}" for i in range(60))
-    texts = {"symbols": clean.replace(" ", "### "), "shouting": clean.upper(), "abusive": clean + " you stupid idiot", "": clean}
+    texts = {"symbols": clean.replace(" ", "### "), "shouting": clean.upper(), "insulting": clean + " you stupid idiot", "": clean}
     frame = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     for row in quality.ledger(frame).collect():
         assert row.failures == (quality.mask((row.doc_id,)) if row.doc_id else 0)
@@ -205,7 +205,7 @@ def test_insults_count_in_each_language_and_by_share(spark):
     abusive = ["You asshole, you dumbass!", "Du Arschloch, du DÄMLICHER Trottel", "«\u00a0Connard\u00a0», espèce d\u2019enculé", "¡Gilipollas! ¡IMBÉCIL!"]
     long = " ".join(f"word{i}" for i in range(20_000)) + " trash and more trash"
     frame = spark.createDataFrame([(text, f"{clean} {text}") for text in abusive] + [("", long)], "doc_id string, text string")
-    assert {r.doc_id: r.failures for r in quality.ledger(frame).collect()} == {"": 0} | dict.fromkeys(abusive, quality.mask(("abusive",)))
+    assert {r.doc_id: r.failures for r in quality.ledger(frame).collect()} == {"": 0} | dict.fromkeys(abusive, quality.mask(("insulting",)))
 
 
 def test_license_phrases_and_statements(spark, docs, rows):
