@@ -34,6 +34,7 @@ RECORD_END = "\r\n\r\n"
 #: A revisit has no payload; this field of its record header says how long the payload was.
 PAYLOAD_LENGTH = "WARC-Payload-Length"
 _HTTP_END = re.compile(rb"\r?\n\r?\n")
+_ARC_DATE = re.compile("[0-9]{14}")
 _BATCH_BYTES = 4 << 20
 
 
@@ -43,20 +44,26 @@ def sha1_base32(payload: bytes) -> str:
 
 
 def arc_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Fields and content of the records of an ARC file, without its version block."""
+    """Fields and content of the records of an ARC file, without its version block.
+
+    Fields are told apart from the right, so a URL may hold blanks. Lines that declare no record,
+    such as the rest of a damaged one, are passed over up to the next that does; a version other
+    than 1 and 2 raises.
+    """
     stream = io.BytesIO(archive)
     names: tuple[str, ...] = ()
     while line := stream.readline():
-        if not line.strip():
-            continue
-        fields = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
-        content = stream.read(int(fields[-1]))
         if line.startswith(b"filedesc:"):
-            names = ARC_FIELDS[content.split(b" ", 1)[0]]
-        elif len(fields) != len(names):
-            raise ValueError(f"an ARC record line has {len(fields)} fields, not {len(names)}: {line[:200]!r}")
-        else:
-            yield dict(zip(names, fields, strict=True)), content
+            block = stream.read(int(line.rsplit(b" ", 1)[1]))
+            version = block.split(b" ", 1)[0]
+            if version not in ARC_FIELDS:
+                raise ValueError(f"ARC version {version[:20]!r} is not known")
+            names = ARC_FIELDS[version]
+            continue
+        fields = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", max(len(names) - 1, 0))
+        record = dict(zip(names, fields, strict=False))
+        if len(fields) == len(names) and names and record["Archive-length"].isdecimal() and _ARC_DATE.fullmatch(record["Archive-date"]):
+            yield record, stream.read(int(record["Archive-length"]))
 
 
 def http_parts(content: bytes) -> tuple[bytes, bytes]:

@@ -6,13 +6,40 @@ second computation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from asset_insights.session import run_folder
 
+#: Folders that ``stored`` has made since the innermost ``intermediate_tables`` began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` as Parquet to a fresh shared folder and read them back."""
     folder = run_folder(rows.sparkSession, name)
     rows.write.parquet(folder, compression="zstd")
+    if (made := _made.get()) is not None:
+        made.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def intermediate_tables() -> Iterator[list[str]]:
+    """Lists the folders that ``stored`` makes inside the block, for ``remove`` once their results are written."""
+    token = _made.set([])
+    try:
+        yield _made.get()
+    finally:
+        _made.reset(token)
+
+
+def remove(folders: list[str]) -> None:
+    """Delete tables that ``stored`` has made in this run and nothing reads any more."""
+    for folder in folders:
+        system, path = fs.FileSystem.from_uri(folder)
+        system.delete_dir(path)

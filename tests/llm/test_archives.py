@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from asset_insights.llm import archives
 
 
@@ -64,3 +66,15 @@ def test_responses_without_a_true_content_length(spark, scratch):
         expected[f"x://{name}/1"] = ("revisit", *size_and_digest)
         expected[f"x://{name}/2"] = ("response" if head else "resource", *size_and_digest)
     assert found == expected
+
+
+def test_arc_lines_with_blanks_and_damage():
+    """The archive is made up for the test."""
+    block = b"1 0 crawler\nURL IP-address Archive-date Content-type Archive-length\n"
+    one = b"http://a.example/b c d 192.0.2.1 20240131120000 text/html 5\nhello\n"
+    damaged = b"http://lost.example 192.0.2.1 2024013112 text/html\nits content\n\n"
+    archive = b"filedesc://x.arc 0.0.0.0 20240131120000 text/plain %d\n%s\n" % (len(block), block) + one + damaged + one
+    found = list(archives.arc_records(archive))
+    assert [(fields["URL"], fields["Content-type"], content) for fields, content in found] == [("http://a.example/b c d", "text/html", b"hello")] * 2
+    with pytest.raises(ValueError, match="not known"):
+        list(archives.arc_records(archive.replace(b"\n1 0", b"\n9 0")))

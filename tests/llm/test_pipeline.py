@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 from collections import Counter
+from pathlib import Path
 from zlib import crc32
 
 import pytest
@@ -102,7 +103,10 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, tmp_path):
         if number < 4:
             assert docs.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", "), name
         assert all(r.judged == r.row == "kept" for r in docs.collect())
+    folders = Path(spark.conf.get("spark.checkpoint.dir"), "asset_insights")
+    before = set(folders.glob("*/*"))
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= set(clean)
+    assert [f.parent.name for f in set(folders.glob("*/*")) - before] == ["shards"]
 
 
 def test_pipeline_without_documents(spark, tmp_path):
