@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asset_insights.llm import contamination, jobs, mixing, quality, sharding, simhash
-from asset_insights.llm.storage import stored
+from asset_insights.llm.storage import intermediate_tables, remove, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table."""
-    docs = jobs.table(spark, sf_dir, "documents")
+    """All stages over the documents table. Only the last result stays in the shared folder."""
+    docs, held = jobs.table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        with intermediate_tables() as made:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        # The stage's own tables and its input have been read for the last time.
+        remove(held + made[:-1])
+        held = made[-1:]
     return docs
