@@ -206,15 +206,16 @@ def close_requests(t: Tables, run: Run, run_date: dt.date, analyst: str = DEFAUL
 
 def run_reports(spark: SparkSession, root: str, out_root: str, run_date: dt.date,
                 analyst: str = DEFAULT_ANALYST, url_template: str = DEFAULT_URL_TEMPLATE,
-                run_id: str = "run") -> DataFrame:
+                run_id: str = "run", tables: Tables | None = None) -> DataFrame:
     """Turn pending requests into report tables, QA, a tracker snapshot and an outbox.
 
     All tables of the run become visible together once the last is written (see
-    :mod:`asset_insights.runs`); a re-run of the same run replaces them. Returns one row per
+    :mod:`asset_insights.runs`); a re-run of the same run replaces them. ``tables`` can name bucketed
+    copies of the facts (see :mod:`asset_insights.sources.bucketed`). Returns one row per
     pending request with its tier, headline figures, QA result and settlement status.
     """
     validate_sources(spark, root, [name for name in schemas.TABLES if name != "contracts"])
-    t, run = Tables(spark, root), Run(spark, out_root, run_id)
+    t, run = tables or Tables(spark, root), Run(spark, out_root, run_id)
     rs = request_set(t).cached()
     # Summed once: QA, tiers and attributes all start from the figures per account.
     partials = metrics.account_amounts(t.assets).persist()
