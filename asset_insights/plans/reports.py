@@ -17,7 +17,7 @@ from asset_insights import schemas, sinks
 from asset_insights.functions import dates
 from asset_insights.functions.text import is_not_covered, report_key
 from asset_insights.operators import accounts, cleaning, metrics, pricing, quality, requests, tracker
-from asset_insights.runs import Run
+from asset_insights.runs import Run, publish_runs, published_counts
 from asset_insights.sources.tables import Tables, validate_sources
 
 DATASETS = ["assets", "coverage", "support_cases", "telemetry", "adoption", "agreement_details",
@@ -111,29 +111,45 @@ def publish_reports(spark: SparkSession, t: Tables, out_root: str,
 def backfill_reports(spark: SparkSession, t: Tables, out_root: str) -> DataFrame:
     """Fill the report tables under ``out_root`` with one run per year of pending requests.
 
-    A run owns a partition of each table, so doing it again replaces its rows and
-    leaves other runs alone; the last one is repeated to show it. Returns, per run and
-    dataset, its requests, the rows it wrote and the table's rows after it.
-    Requests without a date form a run of their own, which comes first.
+    The facts are paired with requests once for all years, and each row goes to the run of its
+    request. Doing a run again replaces its rows and leaves other runs alone; the last one is
+    repeated to show it. Read the tables with :func:`asset_insights.runs.read_published`.
+
+    Returns, per run and dataset, its requests, its rows and the table's rows up to it, counted
+    in the tables at the end.
     """
-    rs = request_set(t)
-    pending = rs.pending.withColumn("run_year", F.year("date_created")).cache()
-    results = {}
+    year = F.year("date_created")
+    pending = request_set(t).pending.withColumns({"run_year": year, "run_id": year.cast("string")}).cache()
     try:
         # One row per calendar year.
-        counts = pending.groupBy("run_year").count().orderBy(F.col("run_year").asc_nulls_first()).collect()
-        for year, n in [*counts, *counts[-1:]]:
-            due = pending.filter(F.col("run_year").eqNullSafe(F.lit(year).cast("int")))
-            bridge = requests.request_accounts(due).cache()
-            for name, df in tag_datasets(t, bridge).items():
-                path = f"{out_root.rstrip('/')}/{name}"
-                written = sinks.write_snapshot(df, path, "undated" if year is None else str(year)).count()
-                results[year, name] = (year, name, n, written, spark.read.schema(df.schema).parquet(path).count())
-            bridge.unpersist()
+        years = pending.groupBy("run_year", "run_id").agg(F.count(F.lit(1)).alias("requests")) \
+                       .orderBy("run_year").collect()
+        for due in (years, years[-1:]):
+            _publish_years(spark, t, pending, out_root, [y.run_id for y in due])
     finally:
         pending.unpersist()
-    return spark.createDataFrame(list(results.values()), "run_year int, dataset string, requests bigint, "
-                                                         "rows_written bigint, table_rows bigint")
+    rows = []
+    for name in DATASETS:
+        counts = published_counts(spark, out_root, name)
+        table_rows = sum(counts.values()) - sum(counts.get(y.run_id, 0) for y in years)
+        for y in years:
+            written = counts.get(y.run_id, 0)
+            table_rows += written
+            rows.append((y.run_year, name, y.requests, written, table_rows))
+    return spark.createDataFrame(rows, "run_year int, dataset string, requests bigint, rows_written bigint, table_rows bigint")
+
+
+def _publish_years(spark: SparkSession, t: Tables, pending: DataFrame, out_root: str, run_ids: list[str]) -> None:
+    """Publish the datasets of the requests in ``run_ids``, each row under its request's run."""
+    due = pending.filter(F.col("run_id").isin(run_ids))
+    bridge = requests.request_accounts(due).cache()
+    try:
+        run_of = due.select("request_id", "run_id")
+        tagged = {name: df.join(run_of, "request_id").select(*df.columns, "run_id")
+                  for name, df in tag_datasets(t, bridge).items()}
+        publish_runs(spark, out_root, tagged, run_ids)
+    finally:
+        bridge.unpersist()
 
 
 def coverage_report(t: Tables, out_root: str) -> DataFrame:

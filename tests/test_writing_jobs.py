@@ -256,10 +256,24 @@ def test_backfill_adds_up_to_one_publication_of_everything(spark, scratch, sf001
             so_far += row["rows_written"]
             assert row["table_rows"] == so_far
         assert so_far == total
+        assert runs.read_published(spark, f"{scratch}/backfill", name).count() == total
     pending = reports.request_set(Tables(spark, sf001)).pending.count()
     assert sum(r["requests"] for r in rows if r["dataset"] == "assets") == pending
 
 
+def test_runs_published_together_are_replaced_one_by_one(spark, scratch):
+    def publish(rows, run_ids):
+        tables = {"a": spark.createDataFrame(rows, "n int, run_id string"), "b": spark.createDataFrame([], "n int, run_id string")}
+        runs.publish_runs(spark, f"{scratch}/together", tables, run_ids)
+        return runs.published_counts(spark, f"{scratch}/together", "a")
+
+    assert publish([(1, "2023"), (2, "2023"), (3, "2024"), (4, "undated")], ["2023", "2024", "undated"]) == {
+        "2023": 2, "2024": 1, "undated": 1}
+    assert publish([(5, "2023")], ["2023"]) == {"2023": 1, "2024": 1, "undated": 1}
+    assert publish([], ["2024"]) == {"2023": 1, "undated": 1}
+    assert runs.published_counts(spark, f"{scratch}/together", "b") == {}
+
+
 def test_coverage_report_counts_what_it_extracts(spark, scratch, sf001):
     t = Tables(spark, sf001)
     found = {r.request_id: r for r in jobs.coverage_report(spark, sf001, f"{scratch}/coverage").collect()}
