@@ -5,8 +5,8 @@ through it; its state is the longest run of words up to here that some item cont
 run of ``window`` words is a hit, and so is a whole item that is shorter. A document
 covered beyond a share by hits goes; from the others the hit spans are cut.
 
-Items are taken in parts of at most ``PART_WORDS`` words, so an automaton stays small however
-many items there are.
+Items are taken in parts of about ``PART_WORDS`` words, so an automaton stays small however
+many items there are. Each part is searched in a pass of its own over the texts.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from asset_insights.llm.storage import stored_in_turn
 from asset_insights.llm.words import as_bytes, plain_words
 
 WINDOW = 13
@@ -146,17 +147,39 @@ def _parts(items: DataFrame, id_column: str, text_column: str, part_words: int)
 
 
 def find_items(docs: DataFrame, items: DataFrame, text_column: str = "text", item_id: str = "item_id",
-               item_text: str = "text", window: int = WINDOW, part_words: int = PART_WORDS) -> tuple[DataFrame, list[str]]:
-    """``docs`` with a column of findings for each part of the items, and those columns' names."""
-    spark, names = docs.sparkSession, []
-    for number, part in enumerate(_parts(items, item_id, item_text, part_words)):
-        shared = spark.sparkContext.broadcast(part)
-        name = f"_found_{number}"
-        while name in docs.columns:
-            name += "_"
-        docs = docs.withColumn(name, _finder(shared, window)(as_bytes(text_column)))
-        names.append(name)
-    return docs, names
+               item_text: str = "text", window: int = WINDOW, part_words: int = PART_WORDS) -> tuple[DataFrame, str]:
+    """``docs`` with a column of findings (see ``FOUND``), and that column's name.
+
+    The last part of the items is searched within the returned plan. What the others find is
+    stored before, by the text's digest, and only for texts with hits. So neither the plan nor the
+    memory of a task grows with the number of items.
+    """
+    spark, text = docs.sparkSession, as_bytes(text_column)
+    parts, name = _parts(items, item_id, item_text, part_words), "_found"
+    while any(c.lower().startswith(name) for c in docs.columns):
+        name += "_"
+    part = next(parts)
+    key, before = f"{name}_key", f"{name}_before"
+
+    def earlier() -> Iterator[DataFrame]:
+        nonlocal part
+        for following in parts:
+            shared = spark.sparkContext.broadcast(part)
+            found = docs.select(F.sha2(text, 256).alias(key), _finder(shared, window)(text).alias(before))
+            yield found.where(F.size(F.col(before)["hits"]) > 0).dropDuplicates([key])
+            shared.destroy()
+            part = following
+
+    held = stored_in_turn(earlier(), "benchmark_hits")
+    found = docs.withColumn(name, _finder(spark.sparkContext.broadcast(part), window)(text))
+    if held is None:
+        return found, name
+    lists = [F.flatten(F.collect_list(F.col(before)[c])).alias(c) for c in ("hits", "items")]
+    held = held.groupBy(key).agg(*lists).select(key, F.struct("hits", "items").alias(before))
+    both = {c: F.concat(F.col(name)[c], F.coalesce(F.col(before)[c], F.array())) for c in ("hits", "items")}
+    merged = F.struct(F.col(name)["n_words"].alias("n_words"), _merged(both["hits"]).alias("hits"),
+                      F.array_sort(F.array_distinct(both["items"])).alias("items"))
+    return found.join(held, F.sha2(text, 256) == F.col(key), "left").select(*docs.columns, merged.alias(name)), name
 
 
 def _spans(text: bytes | None, words: list[tuple[int, int]]) -> list[dict[str, int]]:
@@ -210,17 +233,13 @@ def report(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_co
     empty texts have no words and no hits; items without words match nothing.
     """
     rows = docs.select(id_column, text_column)
-    found, names = find_items(rows, items, text_column, item_id, item_text, window, part_words)
-    return _judged(found, names, most_covered).select(
+    found, name = find_items(rows, items, text_column, item_id, item_text, window, part_words)
+    return _judged(found, name, most_covered).select(
         id_column, "judged.n_words", "judged.n_hit", "judged.n_items", "judged.items", "judged.hits", "judged.contaminated")
 
 
-def _judged(found: DataFrame, names: list[str], most_covered: float) -> DataFrame:
-    hits, items = F.col(names[0])["hits"], F.col(names[0])["items"]
-    if len(names) > 1:
-        hits = _merged(F.concat(*[F.col(n)["hits"] for n in names]))
-        items = F.array_sort(F.array_distinct(F.concat(*[F.col(n)["items"] for n in names])))
-    n_words = F.col(names[0])["n_words"]
+def _judged(found: DataFrame, name: str, most_covered: float) -> DataFrame:
+    n_words, hits, items = (F.col(name)[c] for c in ("n_words", "hits", "items"))
     n_hit = F.aggregate(hits, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     return found.withColumn("judged", F.struct(
         n_words.alias("n_words"), n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
@@ -246,7 +265,7 @@ def decontaminated(docs: DataFrame, items: DataFrame, text_column: str = "text",
                    part_words: int = PART_WORDS) -> DataFrame:
     """The documents that aren't contaminated, with all their columns; remaining hits are cut from the texts."""
     rows = docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("words"))
-    found, names = find_items(rows, items, "words", item_id, item_text, window, part_words)
-    clean = _judged(found, names, most_covered).where(~F.col("judged.contaminated"))
+    found, name = find_items(rows, items, "words", item_id, item_text, window, part_words)
+    clean = _judged(found, name, most_covered).where(~F.col("judged.contaminated"))
     text = F.when(F.col("judged.n_hit") > 0, cut_spans("words", "judged.hits")).otherwise(F.col("words"))
     return clean.select(*[(text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -8,7 +8,8 @@ document that has it. Equal hashes are compared word for word.
 
 A minimiser that very many documents share would fill one bucket. Such minimisers are
 found on a share of the documents, and their windows travel one by one to buckets of their
-own hash. This changes where a window is compared and never the result.
+own hash. This changes where a window is compared and never the result. What counts as very
+many grows with a corpus of terabytes, so every task can hold the list of these minimisers.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ SLICE_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 #: One document in so many is looked at to find crowded minimisers.
 PROBE = 20
+#: The list of crowded minimisers has at most about so many, at 8 bytes each.
+MOST_CROWDED = 1 << 23
+#: Bytes of text for each super-k-mer.
+RUN_BYTES = 32
 #: Super-k-mers have about three times the text they come from.
 OVERLAP = 3
 NO_ID = np.iinfo(np.int64).max
@@ -157,8 +162,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     total = text_bytes(docs, text_column)
     buckets = count_for(OVERLAP * total, bucket_bytes)
     parts = sliced(docs, id_column, text_column, count_for(total, slice_bytes))
-    # A super-k-mer has about 128 bytes.
-    crowded = _crowded(docs, text_column, window, bucket_bytes // 4 // 128)
+    # A super-k-mer has about 128 bytes. Fewer than MOST_CROWDED minimisers can have that share of all super-k-mers.
+    crowded = _crowded(docs, text_column, window, max(bucket_bytes // 4 // 128, total // RUN_BYTES // MOST_CROWDED))
 
     def send(rows: pa.Table) -> pa.Table:
         parcels = _parcels(rows["text"].to_pylist(), window, buckets, crowded)

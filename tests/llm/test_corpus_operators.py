@@ -169,7 +169,7 @@ def test_cuts_keep_what_stands_around(spark, part_words):
     bench = spark.createDataFrame([(1, "two three"), (2, "five")], "item_id long, text string")
     clean = contamination.decontaminated(rows, bench, most_covered=0.2, part_words=part_words)
     passes = clean._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
-    assert passes == (2 if part_words == 1 else 1)
+    assert passes == 1
     assert {r.doc_id: r.text for r in clean.collect()} == {1: f"Née,  four. {rest}; () six", 2: None}
 
 
