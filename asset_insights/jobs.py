@@ -472,18 +472,13 @@ def normalize_id(spark, root):
 
 def _qa(spark, root):
     t = _t(spark, root)
-    return reports.qa_for(reports.request_set(t), t.assets)
+    rs = reports.request_set(t)
+    return quality.qa_report(rs.pending, reports.figures_for(rs, t.assets))
 
 
 def qa_report(spark, root):
     """QA verdicts per pending request, written to a QA table in a run folder."""
-    t = _t(spark, root)
-    partials = metrics.account_amounts(t.assets).persist()
-    try:
-        qa = reports.qa_for(reports.request_set(t), t.assets, partials)
-        return sinks.write_snapshot(qa, run_folder(spark, "qa_report"), "qa")
-    finally:
-        partials.unpersist()
+    return sinks.write_snapshot(_qa(spark, root), run_folder(spark, "qa_report"), "qa")
 
 
 def qa_severity(spark, root):

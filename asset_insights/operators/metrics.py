@@ -147,24 +147,26 @@ def peak_renewal_quarter(requests: DataFrame, bridge: DataFrame, assets: DataFra
                       F.col("best.annual_list").cast(SUM).alias("peak_value"))
 
 
-def asset_attributes(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
-                     partials: DataFrame | None = None, figures: DataFrame | None = None) -> DataFrame:
-    """Covered value, coverage share and peak renewal quarter per request."""
-    cov = coverage_figures(requests, bridge, assets, partials) if figures is None else figures
+def request_figures(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
+                    partials: DataFrame | None = None) -> DataFrame:
+    """All flat figures of :func:`coverage_figures` and the peak renewal quarter, in one row per request."""
     peak = peak_renewal_quarter(requests, bridge, assets).select("request_id", "peak_quarter")
-    return (cov.join(peak, "request_id", "left")
-            .select("request_id", "report_key", "covered_value", "coverage_pct", "peak_quarter"))
+    return coverage_figures(requests, bridge, assets, partials).join(peak, "request_id", "left")
+
+
+def asset_attributes(requests: DataFrame, bridge: DataFrame, assets: DataFrame) -> DataFrame:
+    """Covered value, coverage share and peak renewal quarter per request."""
+    return request_figures(requests, bridge, assets).select(
+        "request_id", "report_key", "covered_value", "coverage_pct", "peak_quarter")
 
 
-def premium_values(requests: DataFrame, bridge: DataFrame, assets: DataFrame,
-                   partials: DataFrame | None = None, figures: DataFrame | None = None) -> DataFrame:
+def premium_values(requests: DataFrame, bridge: DataFrame, assets: DataFrame) -> DataFrame:
     """Premium-upgrade candidates per request: current annualized value and level-2 value.
 
     Both values are rounded half to even to whole numbers and carry their digit
     counts; requests without a candidate are absent.
     """
-    figures = coverage_figures(requests, bridge, assets, partials) if figures is None else figures
-    return figures.filter(F.col("premium_current_value").isNotNull()).select(
+    return coverage_figures(requests, bridge, assets).filter(F.col("premium_current_value").isNotNull()).select(
         "request_id", "report_key", "premium_current_value", "current_digits", "premium_list_value",
         "list_digits")
 

@@ -189,12 +189,9 @@ def opportunity_report(t: Tables, as_of: dt.datetime | str = dates.DEFAULT_AS_OF
         "default_service_total", "premium_current_value", "premium_list_value")
 
 
-def qa_for(rs: RequestSet, assets: DataFrame, partials: DataFrame | None = None) -> DataFrame:
-    """QA rows of the pending requests; all figures share one per-account aggregate."""
-    figures = metrics.coverage_figures(rs.all_requests, rs.bridge, assets, partials)
-    attributes = metrics.asset_attributes(rs.all_requests, rs.bridge, assets, figures=figures)
-    premium = metrics.premium_values(rs.all_requests, rs.bridge, assets, figures=figures)
-    return quality.qa_report(rs.pending, figures, attributes, premium)
+def figures_for(rs: RequestSet, assets: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """Installed-base figures of every request."""
+    return metrics.request_figures(rs.all_requests, rs.bridge, assets, partials)
 
 
 def tracker_updates(t: Tables, rs: RequestSet, run_date: dt.date, analyst: str,
@@ -233,27 +230,28 @@ def run_reports(spark: SparkSession, root: str, out_root: str, run_date: dt.date
     validate_sources(spark, root, [name for name in schemas.TABLES if name != "contracts"])
     t, run = tables or Tables(spark, root), Run(spark, out_root, run_id)
     rs = request_set(t).cached()
-    # Summed once: QA, tiers and attributes all start from the figures per account.
+    # Summed once: tiers start from the sums per account, QA and the summary from the figures per request.
     partials = metrics.account_amounts(t.assets).persist()
+    figures = figures_for(rs, t.assets, partials).persist()
     try:
         for name, df in tag_datasets(t, rs.pending_bridge).items():
             run.write(df, name)
-        qa = run.write(qa_for(rs, t.assets, partials), "qa")
+        qa = run.write(quality.qa_report(rs.pending, figures), "qa")
         closed = close_requests(t, run, run_date, analyst, url_template, rs, partials)
         tiers = metrics.report_tier(rs.all_requests, rs.bridge, t.assets, t.telemetry, partials)
-        attrs = metrics.asset_attributes(rs.all_requests, rs.bridge, t.assets, partials)
-        summary = run.write(_summary(rs, tiers, attrs, qa, closed), "summary")
+        summary = run.write(_summary(rs, tiers, figures, qa, closed), "summary")
         run.publish()
     finally:
+        figures.unpersist()
         partials.unpersist()
         rs.release()
     return summary
 
 
-def _summary(rs: RequestSet, tiers: DataFrame, attrs: DataFrame, qa: DataFrame, closed: DataFrame) -> DataFrame:
+def _summary(rs: RequestSet, tiers: DataFrame, figures: DataFrame, qa: DataFrame, closed: DataFrame) -> DataFrame:
     return (rs.pending.select("request_id")
             .join(tiers.select("request_id", "report_tier"), "request_id", "left")
-            .join(attrs.select("request_id", "covered_value", "coverage_pct", "peak_quarter"), "request_id", "left")
+            .join(figures.select("request_id", "covered_value", "coverage_pct", "peak_quarter"), "request_id", "left")
             .join(qa.select("request_id", F.col("passed").alias("qa_passed")), "request_id", "left")
             .join(closed.select("request_id", "status"), "request_id", "left")
             .select("request_id", (F.col("request_id") * 4).cast("bigint").alias("report_key"),

@@ -31,3 +31,9 @@ def test_asset_scan_reads_only_needed_columns(spark, sf001):
     schemas = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema") and "coverage" in line]
     assert schemas, plan
     assert all("default_service_list_price_usd" not in line and "description" not in line for line in schemas)
+
+
+def test_qa_figures_read_the_assets_twice(spark, sf001):
+    """Once for the sums per account and once for those per quarter, however many verdicts there are."""
+    plan = plan_text(jobs.qa_severity(spark, sf001))
+    assert sum(line.startswith("Location") and "assets.parquet" in line for line in plan.splitlines()) == 2

@@ -121,6 +121,21 @@ def test_verdicts_at_their_limits(spark):
     assert [r.presence for r in quality.validate_presence(counts).orderBy("request_id").collect()] == ["No IB data", "No IB data", "Correct"]
 
 
+def test_qa_report_reads_all_verdicts_off_one_row(spark):
+    pending = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (None, "d")], "request_id long, customer_name string")
+    good = (Decimal(5), 50.0, 20241, Decimal(1), 9)
+    figures = spark.createDataFrame(
+        [(1, *good, Decimal(100), 3, 3), (2, *good, None, None, 4), (3, Decimal(0), 0.0, None, Decimal(-1), 0, Decimal(10**8), 9, 8)],
+        "request_id long, covered_value decimal(38,2), coverage_pct double, peak_quarter int, default_service_total decimal(38,2), "
+        "asset_rows long, premium_current_value decimal(38,0), current_digits int, list_digits int")
+    found = {r.customer_name: tuple(r)[3:] for r in quality.qa_report(pending, figures).collect()}
+    ok = ("Correct",) * 4
+    assert found["a"] == (*ok, "Correct", "Correct", "Correct", True)
+    assert found[None][:7] == (*ok, "No Data", "No Data", "Correct")
+    assert found["c"] == ("Correct", "Correct", "Empty Value", "Negative Value", "Big value", "Big value", "No IB data", False)
+    assert found["d"][:7] == (None,) * 7
+
+
 def test_uncovered_estimate_prices_supported_lines(spark):
     line = {"id_type": "GU", "account_id": "g", "coverage": " not covered", "product_id": "p", "ldos": "2030-01-01", "sntc_pricing": Decimal(6)}
     assets = table(spark, "assets", line, line, {**line, "product_id": "unlisted"}, {**line, "coverage": "COVERED"},
