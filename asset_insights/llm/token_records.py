@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,16 @@ from tokenizers import Tokenizer, pre_tokenizers
 from asset_insights.llm.slices import count_for, text_bytes
 from asset_insights.llm.words import pieces
 
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Pieces that byte-level tokenizers never join: letters and digits, signs (with the letters after
-#: an apostrophe), both with a space before, and white space.
-_PIECES = re.compile(rf" ?[^\W_]+| ?(?:[^\w{_SPACE}]|_)+(?:(?<=')[^\W_]+)?|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+#: White space, as byte-level tokenizers know it.
+_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Kinds of characters as bits, so that pieces begin where neighbours share none. One that Python has
+#: no name for yet may be a letter or a sign; the end of a text has none.
+_END, _LETTER, _SIGN, _BLANK = 0, 1, 2, 4
 #: Where a long text is cut.
 _CUT = re.compile(r"(?<=[a-z]) (?=[A-Za-z])")
 #: Characters of a text that are tokenized at a time.
 _PART = 1 << 20
-#: Pieces with known tokens that a task holds.
+#: Pieces with known tokens that a task holds, and those of one more step.
 _KNOWN_PIECES = 500_000
 #: Bytes of the texts in one file. A task remembers the tokens of words, so larger files cost less.
 FILE_BYTES = 64 << 20
@@ -121,10 +123,44 @@ def unframed(units: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     raise ValueError("token records are damaged, or their index belongs to other files")
 
 
-class _Encoder(dict):
-    """Token IDs of whole texts as bytes: two for each token if the vocabulary allows, else four.
+@cache
+def _kinds() -> np.ndarray:
+    """The kind of every character: letters and digits, signs, or white space."""
+    def kind(char: str) -> int:
+        return _LETTER if char.isalnum() else _LETTER | _SIGN if category(char) == "Cn" else _SIGN
+
+    kinds = np.fromiter(map(kind, map(chr, range(0x110000))), np.uint8, 0x110000)
+    kinds[[ord(char) for char in _SPACE.findall("".join(map(chr, range(0x3001))))]] = _BLANK
+    return kinds
+
 
-    As a dictionary it remembers the tokens of the pieces met first, so of the frequent ones.
+def _cut_texts(texts: list[str]) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Pieces that byte-level tokenizers never join, and the places among them that end a text.
+
+    A piece is a run of letters and digits or of signs (with the letters after an apostrophe), both
+    with a space before, or white space.
+    """
+    text = "\0".join([*texts, ""])
+    chars = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kinds = _kinds()[chars]
+    kinds[np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1) - 1] = _END
+    before, here = kinds[:-1], kinds[1:]
+    begins = np.ones(len(kinds), bool)
+    begins[1:] = (before & here) == 0
+    after_blank = (before == _BLANK) & (here & (_LETTER | _SIGN) > 0)
+    begins[:-1] |= after_blank
+    begins[1:] &= ~(after_blank & (chars[:-1] == ord(" ")) | (here == _LETTER) & (before == _SIGN) & (chars[:-1] == ord("'")))
+    first = np.flatnonzero(begins)
+    data = text.encode()
+    offsets = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[first] if len(data) > len(text) else first
+    pieces_ = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(np.append(offsets, len(data))), pa.py_buffer(data))
+    return pieces_, np.flatnonzero(kinds[first] == _END)
+
+
+class Encoder:
+    """Token IDs of whole texts: two bytes for each if the vocabulary allows, else four.
+
+    It remembers the tokens of the pieces met first, so of the frequent ones.
     """
 
     def __init__(self, definition: str, end: int):
@@ -139,25 +175,49 @@ class _Encoder(dict):
         self.by_pieces = (isinstance(before, pre_tokenizers.ByteLevel) and before.use_regex and not before.add_prefix_space
                           and self.tokenizer.normalizer is None)
         self.end = np.array([end], self.kind).tobytes()
+        self.known: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.kind).tobytes()
-        if len(self) < _KNOWN_PIECES:
-            self[piece] = ids
-        return ids
-
-    def of(self, text: str | None) -> bytes:
-        """The tokens of a text and the one that ends it."""
-        text = text or ""
+    def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts, each with the one that ends it, and how many each text has."""
+        texts = [text or "" for text in texts]
         if not self.by_pieces:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes() + self.end
-        out, at = [], 0
-        while at < len(text):
-            cut = _CUT.search(text, at + _PART) if len(text) - at > _PART else None
-            to = cut.start() if cut else len(text)
-            out.append(b"".join(map(self.__getitem__, _PIECES.findall(text, at, to))))
+            coded = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes() + self.end for text in texts]
+            return np.frombuffer(b"".join(coded), self.kind), np.fromiter(map(len, coded), np.int64, len(coded)) // self.kind.itemsize
+        if len(texts) > 1 or len(texts[0]) <= _PART:
+            return self._by_pieces(texts)
+        parts, at = [], 0
+        while at < len(texts[0]):
+            cut = _CUT.search(texts[0], at + _PART)
+            to = cut.start() if cut else len(texts[0])
+            parts.append(self._by_pieces([texts[0][at:to]])[0])
             at = to
-        return b"".join([*out, self.end])
+        tokens = np.concatenate([*(part[:-1] for part in parts[:-1]), parts[-1]])
+        return tokens, np.array([len(tokens)])
+
+    def _by_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found, ends = _cut_texts(texts)
+        found = found.dictionary_encode()
+        places = found.indices.to_numpy().copy()
+        coded = [*self._tokens(found.dictionary.to_numpy(zero_copy_only=False).tolist()), self.end]
+        places[ends] = len(coded) - 1
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // self.kind.itemsize
+        counts = sizes[places]
+        to = np.cumsum(counts)
+        shift = (np.cumsum(sizes) - sizes)[places] - (to - counts)
+        return np.frombuffer(b"".join(coded), self.kind)[np.arange(to[-1]) + np.repeat(shift, counts)], np.diff(to[ends], prepend=0)
+
+    def _tokens(self, found: list[str]) -> list[bytes]:
+        """The tokens of different pieces."""
+        tokens = list(map(self.known.get, found))
+        if new := [i for i, ids in enumerate(tokens) if ids is None]:
+            coded = self.tokenizer.encode([found[i] for i in new], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, self.kind).tobytes()
+            ends = (np.cumsum(np.bincount(coded.word_ids)) * self.kind.itemsize).tolist()
+            for i, a, b in zip(new, [0, *ends[:-1]], ends, strict=True):
+                tokens[i] = ids[a:b]
+            if len(self.known) < _KNOWN_PIECES:
+                self.known.update((found[i], tokens[i]) for i in new)
+        return tokens
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer_file: str, id_column: str = "doc_id",
@@ -182,13 +242,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, id_column:
             for a, b in pieces(texts):
                 if stream is None:
                     system.create_dir(root, recursive=True)
-                    stream, encode = system.open_output_stream(attempt), _Encoder(definition.value, end)
-                coded = [encode.of(text) for text in texts[a:b]]
-                sizes = np.fromiter(map(len, coded), np.int64, b - a)
-                records = framed(np.frombuffer(b"".join(coded), _UNIT), np.append(0, np.cumsum(sizes // 2)))
-                stream.write(records)
-                ends, tokens = np.cumsum(sizes + 16), np.cumsum(sizes // encode.kind.itemsize)
-                counts = np.diff(tokens, prepend=0)
+                    stream, encode = system.open_output_stream(attempt), Encoder(definition.value, end)
+                coded, counts = encode.of(texts[a:b])
+                sizes = counts * encode.kind.itemsize
+                stream.write(framed(coded.view(_UNIT), np.append(0, np.cumsum(sizes // 2))))
+                ends, tokens = np.cumsum(sizes + 16), np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays([
                     batch["id"][a:b], pa.array([name] * (b - a)), pa.array(offset + ends - sizes - 16), pa.array(sizes),
                     pa.array(before + tokens - counts), pa.array(counts)], ["id", "file", "offset", "n_bytes", "before", "n_tokens"])

@@ -3,6 +3,7 @@
 import os
 import random
 import struct
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -19,10 +20,15 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@cache
+def tokenizer():
+    whole = Tokenizer.from_file(vocabulary())
+    whole.encode_special_tokens = True
+    return whole
+
+
 def expected_ids(text):
-    tokenizer = Tokenizer.from_file(vocabulary())
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    return [*tokenizer().encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def masked(data):
@@ -72,6 +78,42 @@ def test_files_hold_framed_records_for_reads_in_any_order(spark, rows, tmp_path)
     assert {r.start: r for r in one} == {r.start: r for r in two}
 
 
+def encoder():
+    with open(vocabulary(), encoding="utf-8") as file:
+        return token_records.Encoder(file.read(), end=0)
+
+
+def assert_encoded(texts):
+    tokens, counts = encoder().of(texts)
+    assert [part.tolist() for part in np.split(tokens, np.cumsum(counts)[:-1])] == [expected_ids(text) for text in texts]
+
+
+def test_pieces_of_many_texts_give_the_tokens_of_whole_texts(monkeypatch):
+    rng = random.Random(5)
+    # Made up: words, signs and white space, and a letter that is newer than Python's own tables.
+    signs = ["\0", "'", "'s", "'ll", " ", " ", "\n", "\t", "\u3000", ".", "_", "7", "½", "é", "漢", "😀", "\ua7cb", "the", " of", "Word"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(500)]
+    assert_encoded([None, *texts, ""])
+    monkeypatch.setattr(token_records, "_PART", 20)
+    for text in ("the Word of the word " * 30 + "'s 漢", "x" * 100, "a b" * 20 + " "):
+        assert_encoded([text])
+
+
+def test_a_repeated_piece_is_tokenized_once_even_if_none_is_remembered(monkeypatch):
+    monkeypatch.setattr(token_records, "_KNOWN_PIECES", 0)
+    asked, counting = [], encoder()
+
+    class Tokens:
+        def encode(self, pieces, inner=counting.tokenizer, **options):
+            asked.extend(pieces)
+            return inner.encode(pieces, **options)
+
+    counting.tokenizer = Tokens()
+    counting.of([" word, word" * 50, " other word" * 50])
+    assert sorted(set(asked) - {"\0"}) == [" other", " word", ","]
+    assert len(asked) == len(set(asked))
+
+
 def test_damaged_records_raise():
     words = token_records.framed(np.arange(70, dtype=np.uint16), np.array([0, 1, 70]))
     assert token_records.unframed(words, np.array([1, 69])).tolist() == list(range(70))
