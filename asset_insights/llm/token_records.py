@@ -212,7 +212,7 @@ class Encoder:
         if new := [i for i, ids in enumerate(tokens) if ids is None]:
             coded = self.tokenizer.encode([found[i] for i in new], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(coded.ids, self.kind).tobytes()
-            ends = (np.cumsum(np.bincount(coded.word_ids)) * self.kind.itemsize).tolist()
+            ends = (np.cumsum(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(new))) * self.kind.itemsize).tolist()
             for i, a, b in zip(new, [0, *ends[:-1]], ends, strict=True):
                 tokens[i] = ids[a:b]
             if len(self.known) < _KNOWN_PIECES:

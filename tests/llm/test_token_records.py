@@ -8,7 +8,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from asset_insights.llm import jobs, token_records
 from asset_insights.session import run_folder
@@ -114,6 +114,14 @@ def test_a_repeated_piece_is_tokenized_once_even_if_none_is_remembered(monkeypat
     assert len(asked) == len(set(asked))
 
 
+def test_characters_without_tokens_are_left_out():
+    small = Tokenizer(models.BPE({"a": 0, "Ġ": 1}, []))
+    small.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    for texts, tokens, counts in ((["a a", "ab b", "b"], [0, 1, 0, 2, 0, 1, 2, 2], [4, 3, 1]), (["b"], [2], [1])):
+        got = token_records.Encoder(small.to_str(), end=2).of(texts)
+        assert [part.tolist() for part in got] == [tokens, counts]
+
+
 def test_damaged_records_raise():
     words = token_records.framed(np.arange(70, dtype=np.uint16), np.array([0, 1, 70]))
     assert token_records.unframed(words, np.array([1, 69])).tolist() == list(range(70))
